@@ -143,3 +143,124 @@ def feature_quantiles(features: DataFrame, columns: list[str] | None = None) ->
     return agg.select(stacked.alias("s")).select(
         "s.feature", F.col("s.q")[0].alias("median"), F.col("s.q")[1].alias("p75"), F.col("s.q")[2].alias("p90")
     )
+
+
+def segment_summary(labelled: DataFrame, segment_auc: DataFrame, segment: str = "segment", label: str = LABEL) -> DataFrame:
+    """Rows, positives, rate and difference from the overall rate per segment, with its AUC.
+
+    ``segment_auc`` has ``segment, auc``; null segments are matched null-safely.
+    """
+    from seedling.operators.joins import join_by
+
+    per = labelled.groupBy(segment).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(label).cast("bigint").alias("positives")
+    )
+    overall = labelled.agg((F.sum(label) / F.count(F.lit(1))).alias("_overall"))
+    rate = F.col("positives") / F.col("rows")
+    summary = per.crossJoin(F.broadcast(overall)).select(
+        segment, "rows", "positives", rate.alias("rate"), (rate - F.col("_overall")).alias("rate_diff")
+    )
+    return join_by(summary, segment_auc.select(segment, "auc"), [segment], "left")
+
+
+def weakest_segment(summary: DataFrame, min_rows: int = 50, segment: str = "segment") -> DataFrame:
+    """Lowest AUC among segments with at least ``min_rows`` rows, and its drop below the mean segment AUC.
+
+    The mean is unweighted over all segments with an AUC. No row when no segment qualifies.
+    """
+    mean = summary.agg(F.avg("auc").alias("mean_auc"))
+    order = Window.orderBy(F.col("auc").asc(), F.col(segment).asc_nulls_last())
+    weakest = (
+        summary.filter((F.col("rows") >= min_rows) & F.col("auc").isNotNull())
+        .withColumn("_r", F.row_number().over(order))
+        .filter(F.col("_r") == 1)
+    )
+    return weakest.crossJoin(mean).select(
+        segment, "auc", "mean_auc", (F.col("mean_auc") - F.col("auc")).alias("drop")
+    )
+
+
+def confident_errors(
+    scored: DataFrame, key: str, label: str = LABEL, score: str = "score", high: float = 0.65, low: float = 0.35,
+    per_kind: int = 15,
+) -> DataFrame:
+    """High-scored negatives (FP, highest first) and low-scored positives (FN, lowest first).
+
+    At most ``per_kind`` of each, ranked 1..; ties by key. A window group limit
+    keeps each task's candidates to ``per_kind`` per kind before the shuffle.
+    """
+    kind = F.when((F.col(label) == 0) & (F.col(score) >= high), F.lit("FP")).when(
+        (F.col(label) == 1) & (F.col(score) <= low), F.lit("FN")
+    )
+    ordering = F.when(F.col("kind") == "FP", -F.col(score)).otherwise(F.col(score))
+    w = Window.partitionBy("kind").orderBy(ordering.asc(), F.col(key).asc())
+    return (
+        scored.withColumn("kind", kind)
+        .filter(F.col("kind").isNotNull())
+        .withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= per_kind)
+    )
+
+
+def error_profile(cases: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Count and means per kind (FP and FN always present; means 0 when a kind has no case).
+
+    ``columns`` maps output mean names to input columns.
+    """
+    spark = cases.sparkSession
+    kinds = spark.createDataFrame([("FP", 0), ("FN", 1)], "kind string, _o int")
+    agg = cases.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("cases"), *[F.avg(F.col(c).cast("double")).alias(n) for n, c in columns.items()]
+    )
+    joined = kinds.join(agg, "kind", "left")
+    return joined.orderBy("_o").select(
+        "kind", F.coalesce("cases", F.lit(0)).cast("bigint").alias("cases"),
+        *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in columns],
+    )
+
+
+def top_k_scores(scored: DataFrame, key: str, score: str = "score", k: int = 10) -> DataFrame:
+    """The k highest scores ranked 1.. (ties by key), via a distributed take-ordered."""
+    top = scored.orderBy(F.col(score).desc(), F.col(key).asc()).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.col(score).desc(), F.col(key).asc())).cast("int"))
+
+
+def rate_tiers(profile: DataFrame, high: float = 0.35, mid: float = 0.18) -> F.Column:
+    return F.when(F.col("rate") >= high, F.lit("high")).when(F.col("rate") >= mid, F.lit("mid")).otherwise(F.lit("low"))
+
+
+def cluster_profile(
+    clustered: DataFrame, cluster: str = "cluster", label: str = LABEL, means: dict[str, str] | None = None
+) -> DataFrame:
+    """Size, positives, rate and feature means per cluster, renumbered 0.. by rate (ties by original id)."""
+    means = means or {}
+    agg = clustered.groupBy(F.col(cluster).alias("_orig")).agg(
+        F.count(F.lit(1)).alias("size"), F.sum(label).cast("bigint").alias("positives"),
+        *[F.avg(F.col(c).cast("double")).alias(n) for n, c in means.items()],
+    ).withColumn("rate", F.col("positives") / F.col("size"))
+    order = Window.orderBy(F.col("rate").desc(), F.col("_orig").asc())
+    return agg.withColumn("cluster", (F.row_number().over(order) - 1).cast("int")).withColumn("tier", rate_tiers(agg))
+
+
+def model_tradeoffs(summary: DataFrame, precision_margin: float = 0.05, recall_margin: float = 0.20, shortlist_p10: float = 0.7) -> DataFrame:
+    """Per model: precision minus recall, high-precision-low-recall flag and shortlist fitness.
+
+    ``summary`` has ``model, precision, recall, p_at_10``.
+    """
+    best = summary.agg(F.max("precision").alias("_bp"), F.max("recall").alias("_br"))
+    return summary.crossJoin(best).select(
+        "model",
+        (F.col("precision") - F.col("recall")).alias("precision_minus_recall"),
+        ((F.col("precision") >= F.col("_bp") - precision_margin) & (F.col("recall") <= F.col("_br") - recall_margin)).alias(
+            "high_precision_low_recall"
+        ),
+        (F.col("p_at_10") >= shortlist_p10).alias("good_for_shortlist"),
+    )
+
+
+def baseline_margin(model_auc: DataFrame, baseline_auc: DataFrame, weak_below: float = 0.03) -> DataFrame:
+    """Best model AUC minus best single-signal AUC, flagged when below ``weak_below``."""
+    m = model_auc.agg(F.max("auc").alias("best_model_auc"))
+    b = baseline_auc.agg(F.max("auc").alias("best_baseline_auc"))
+    margin = F.col("best_model_auc") - F.col("best_baseline_auc")
+    return m.crossJoin(b).select("best_model_auc", "best_baseline_auc", margin.alias("margin"), (margin < weak_below).alias("weak"))
