@@ -121,3 +121,22 @@ def baselines_by_language(spark: SparkSession, base: str) -> DataFrame:
     rows = _signal_rows(labelled_activity(spark, base).join(langs, "repo_id"), ["segment"])
     report = ranking.ranking_report(rows, "is_top20", "score", "repo_id", ["segment", "signal"], short_groups="null")
     return report.select("segment", "signal", "rows", "positives", "auc", "ap", "p_at_10", "p_at_20")
+
+
+def task_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, positives, rate, threshold, lowest positive stars and per-language counts of the labelled task."""
+    lab = labelled_outcomes(spark, base).join(entities(spark, base).select("repo_id", "language"), "repo_id")
+    lang = F.coalesce(F.col("language"), F.lit("unknown"))
+    per_lang = lab.groupBy(lang.alias("_lang")).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.map_from_entries(F.collect_list(F.struct("_lang", "_n"))).alias("language_counts")
+    )
+    totals = lab.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("is_top20").cast("bigint").alias("positives"),
+        F.first("threshold").alias("threshold"),
+        F.min(F.when(F.col("is_top20") == 1, F.col("stars"))).alias("min_positive_stars"),
+    )
+    return totals.crossJoin(per_lang).select(
+        "rows", "positives", (F.col("rows") - F.col("positives")).alias("negatives"),
+        (F.col("positives") / F.col("rows")).alias("positive_rate"), "threshold", "min_positive_stars", "language_counts",
+    )
