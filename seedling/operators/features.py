@@ -171,3 +171,27 @@ def schema_align(df: DataFrame, feature_names: list[str], predict: bool = False)
     for name in feature_names:
         cols.append(F.col(name) if name in present else F.lit(0).alias(name))
     return df.select(*cols)
+
+
+class MissingFeatureError(ValueError):
+    """Raised when a table lacks a feature that a saved model needs."""
+
+
+def require_features(df: DataFrame, feature_names: list[str]) -> None:
+    missing = [c for c in feature_names if c not in df.columns]
+    if missing:
+        raise MissingFeatureError(f"missing features: {', '.join(missing)}")
+
+
+def snapshot_feature_rows(snapshots: DataFrame) -> DataFrame:
+    """Unlabelled feature rows of assembled snapshots (early-window fields are always present)."""
+    records = snapshots.select(
+        F.col("repo_id").alias("line_id"), "full_name", "language", "author_type", "created_at",
+        "current_stars", "batch", "commits_30d", "issues_30d", "prs_30d", "contributors_30d",
+        "has_readme_30d", "readme_len_30d", "readme_has_image_30d", "readme_has_demo_url_30d",
+        "has_readme", "readme_len", F.lit(None).cast("boolean").alias("readme_has_image"),
+        F.lit(None).cast("boolean").alias("readme_has_demo_url"), "contributors",
+        F.lit(True).alias("_has_readme_len_30d"), F.lit(True).alias("_has_has_readme_30d"),
+        F.lit(True).alias("_has_contributors_30d"),
+    )
+    return feature_rows(records)
