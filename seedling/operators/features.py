@@ -153,6 +153,15 @@ def feature_table(records: DataFrame, allow_legacy: bool = True) -> DataFrame:
     return labelled.select("line_id", *META_COLUMNS, LABEL, *FEATURES)
 
 
+def feature_type(name: str) -> str:
+    """Spark type of a feature column: counts are bigint, ratios double, indicators int."""
+    if name in ("commits_per_contributor_30d", "prs_per_issue_30d") or name.startswith("emb_"):
+        return "double"
+    if name in COUNT_FEATURES or name in ("readme_len_30d", "activity_total_30d"):
+        return "bigint"
+    return "int"
+
+
 def feature_columns(df: DataFrame) -> list[str]:
     """Feature columns of a table: everything that is neither metadata nor the label."""
     return [c for c in df.columns if not c.startswith("_") and c not in (LABEL, "line_id")]
@@ -169,7 +178,7 @@ def schema_align(df: DataFrame, feature_names: list[str], predict: bool = False)
     if not predict and LABEL in present:
         cols.append(F.col(LABEL))
     for name in feature_names:
-        cols.append(F.col(name) if name in present else F.lit(0).alias(name))
+        cols.append(F.col(name) if name in present else F.lit(0).cast(feature_type(name)).alias(name))
     return df.select(*cols)
 
 
