@@ -264,3 +264,21 @@ def baseline_margin(model_auc: DataFrame, baseline_auc: DataFrame, weak_below: f
     b = baseline_auc.agg(F.max("auc").alias("best_baseline_auc"))
     margin = F.col("best_model_auc") - F.col("best_baseline_auc")
     return m.crossJoin(b).select("best_model_auc", "best_baseline_auc", margin.alias("margin"), (margin < weak_below).alias("weak"))
+
+
+# Star buckets by inclusive lower bound, in order.
+STAR_BUCKETS = [("0-9", 0), ("10-49", 10), ("50-199", 50), ("200-999", 200), ("1000+", 1000)]
+
+
+def outcome_histogram(outcomes: DataFrame, col: str = "current_stars") -> DataFrame:
+    """Count of entities per star bucket, every bucket present (0 when empty)."""
+    spark = outcomes.sparkSession
+    bucket = F.lit(STAR_BUCKETS[0][0])
+    for name, lower in STAR_BUCKETS[1:]:
+        bucket = F.when(F.col(col) >= lower, F.lit(name)).otherwise(bucket)
+    # Later bounds wrap earlier ones, so the highest reached bound wins.
+    counts = outcomes.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    names = spark.createDataFrame([(n, i) for i, (n, _) in enumerate(STAR_BUCKETS)], "bucket string, _o int")
+    return names.join(counts, "bucket", "left").orderBy("_o").select(
+        "bucket", F.coalesce("_n", F.lit(0)).cast("bigint").alias("repositories")
+    )

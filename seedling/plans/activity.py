@@ -140,3 +140,10 @@ def task_summary(spark: SparkSession, base: str) -> DataFrame:
         "rows", "positives", (F.col("rows") - F.col("positives")).alias("negatives"),
         (F.col("positives") / F.col("rows")).alias("positive_rate"), "threshold", "min_positive_stars", "language_counts",
     )
+
+
+def outcome_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Repositories per later star bucket, empty buckets included."""
+    from seedling.operators.diagnostics import outcome_histogram as histogram
+
+    return histogram(outcome_refresh(spark, base))

@@ -165,3 +165,16 @@ EARLY_SIGNAL_BASELINES_SQL = _with(ENTITIES, EARLY, OUTCOMES, ranking_sql(_SIGNA
 BASELINES_BY_LANGUAGE_SQL = _with(
     ENTITIES, EARLY, OUTCOMES, ranking_sql(_SIGNAL_ROWS, ["segment", "signal"], "repo_id")
 )
+
+OUTCOME_HISTOGRAM_SQL = _with(ENTITIES, OUTCOMES) + """,
+buckets(bucket, lo, o) AS (VALUES ('0-9', 0, 0), ('10-49', 10, 1), ('50-199', 50, 2), ('200-999', 200, 3), ('1000+', 1000, 4))
+SELECT b.bucket, count(r.repo_id) AS repositories
+FROM buckets b LEFT JOIN refreshed r
+  ON r.current_stars >= b.lo AND r.current_stars < coalesce((SELECT min(lo) FROM buckets x WHERE x.lo > b.lo), 9223372036854775807)
+GROUP BY b.bucket"""
+
+TASK_SUMMARY_SQL = _with(ENTITIES, OUTCOMES) + """
+SELECT count(*) AS rows, sum(is_top20) AS positives, count(*) - sum(is_top20) AS negatives,
+       sum(is_top20) / count(*) AS positive_rate, min(threshold) AS threshold,
+       min(stars) FILTER (WHERE is_top20 = 1) AS min_positive_stars
+FROM lab"""

@@ -13,6 +13,7 @@ CASES = [
     ("owner_enrich", ["repo_id"]),
     ("outcome_refresh", ["repo_id"]),
     ("label_top_quantile", ["repo_id"]),
+    ("outcome_histogram", ["bucket"]),
     ("early_signal_baselines", ["signal"]),
     ("baselines_by_language", ["segment", "signal"]),
 ]
