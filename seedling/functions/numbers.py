@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+# The Python workers run this module's kernels by value, so they need pandas
+# but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A number token: optional minus, ASCII digits, optional decimal part (full-width digits are not digits).
 NUMBER_TOKEN = r"-?[0-9]+(?:\.[0-9]+)?"
 # JSON lexer: a string literal (with the colon that makes it a key), or a JSON number.
