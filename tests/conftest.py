@@ -41,3 +41,12 @@ def sf(data_dir) -> str:
 @pytest.fixture(scope="session")
 def tiny(data_dir) -> str:
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd(data_dir) -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables in TEST_DATA_DIR")
+    return path
