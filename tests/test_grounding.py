@@ -8,7 +8,8 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from seedling.plans import grounding
+from seedling.plans import grounding, grounding_sql
+from tests.oracle import assert_same, duckdb_result
 
 EXEMPT = set(range(0, 11)) | {20, 30, 80, 100}
 TOKEN = re.compile(r"-?[0-9]+(?:\.[0-9]+)?")
@@ -88,3 +89,22 @@ def test_text_number_tokens(spark, text, expected):
 
     df = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
     assert [r.token for r in text_numbers(df).orderBy("pos").collect()] == expected
+
+
+SQL_CASES = [
+    ("fact_numbers", ["run_id", "value"]),
+    ("text_numbers", ["doc_id", "pos"]),
+    ("required_sections", ["doc_id"]),
+    ("model_leaderboard", ["run_id", "metric"]),
+    ("metric_reconcile", ["model", "metric"]),
+]
+
+
+@pytest.mark.parametrize("name,key", SQL_CASES)
+def test_matches_reference_sql(spark, sf, name, key):
+    assert_same(getattr(grounding, name)(spark, sf), duckdb_result(sf, getattr(grounding_sql, name.upper() + "_SQL")), key)
+
+
+@pytest.mark.parametrize("name,key", SQL_CASES)
+def test_odd_rows_match_reference_sql(spark, odd, name, key):
+    assert_same(getattr(grounding, name)(spark, odd), duckdb_result(odd, getattr(grounding_sql, name.upper() + "_SQL")), key)
