@@ -178,3 +178,21 @@ SELECT count(*) AS rows, sum(is_top20) AS positives, count(*) - sum(is_top20) AS
        sum(is_top20) / count(*) AS positive_rate, min(threshold) AS threshold,
        min(stars) FILTER (WHERE is_top20 = 1) AS min_positive_stars
 FROM lab"""
+
+TASK_SUMMARY_SQL = _with(ENTITIES, OUTCOMES) + """,
+per_lang AS (
+  SELECT coalesce(e.language, 'unknown') AS lang, count(*) AS n FROM lab l JOIN ent e USING (repo_id) GROUP BY 1
+)
+SELECT count(*) AS rows, sum(is_top20)::BIGINT AS positives, count(*) - sum(is_top20)::BIGINT AS negatives,
+  sum(is_top20) / count(*)::DOUBLE AS positive_rate, any_value(threshold) AS threshold,
+  min(CASE WHEN is_top20 = 1 THEN stars END) AS min_positive_stars,
+  (SELECT map_from_entries(list({'k': lang, 'v': n})) FROM per_lang) AS language_counts
+FROM lab"""
+
+EMBEDDING_LOOKUP_SQL = _with(ENTITIES) + f"""
+SELECT e.repo_id,
+  coalesce(nullif(regexp_replace(coalesce(e.description, '') || ' ' || coalesce(array_to_string(e.topics, ', '), ''),
+                                 '^{WS}+|{WS}+$', '', 'g'), ''), '(empty)') AS text,
+  CASE WHEN len(v.embedding) = 16 THEN v.embedding ELSE list_transform(range(16), lambda i: 0.0) END AS embedding,
+  NOT coalesce(len(v.embedding) = 16, false) AS miss
+FROM ent e LEFT JOIN repo_vectors v USING (repo_id)"""

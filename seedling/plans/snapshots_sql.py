@@ -159,3 +159,110 @@ groups AS (
     count(*) FILTER (WHERE contributors_source = 'legacy_fallback') FROM chosen
 )
 SELECT field_group, strict_rows, fallback_rows, bool_and(fallback_rows = 0) OVER () AS all_strict_30d FROM groups"""
+
+# Feature columns of the feature table, in order.
+FEATURES = [
+    "lang_Python", "lang_JavaScript", "lang_Go", "lang_Rust", "lang_TypeScript", "lang_Other", "is_org",
+    "commits_30d", "issues_30d", "prs_30d", "contributors_30d", "has_readme_30d", "readme_len_30d",
+    "readme_has_image_30d", "readme_has_demo_url_30d", "activity_total_30d", "commits_per_contributor_30d",
+    "prs_per_issue_30d", "has_pr_activity_30d",
+]
+_LONG = "long_features AS (\n  " + "\n  UNION ALL ".join(
+    f"SELECT line_id, {i} AS ordinal, '{f}' AS feature, {f}::DOUBLE AS x FROM labelled" for i, f in enumerate(FEATURES)
+) + "\n)"
+_STATS = """
+stats AS (
+  SELECT feature, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.9) AS p90
+  FROM long_features GROUP BY feature
+),
+smap AS (
+  SELECT map_from_entries(list({'k': feature, 'v': median})) AS med, map_from_entries(list({'k': feature, 'v': p75})) AS p75
+  FROM stats
+)"""
+
+FEATURE_QUANTILES_SQL = _with(RECORDS, _LONG, _STATS) + " SELECT feature, median, p75, p90 FROM stats"
+
+FEATURE_CORRELATIONS_SQL = _with(RECORDS, _LONG) + """,
+pairs AS (
+  SELECT a.feature AS feature_a, b.feature AS feature_b,
+    CASE WHEN stddev_pop(a.x) > 0 AND stddev_pop(b.x) > 0
+         THEN covar_pop(a.x, b.x) / (stddev_pop(a.x) * stddev_pop(b.x)) END AS r
+  FROM long_features a JOIN long_features b ON a.line_id = b.line_id AND a.ordinal < b.ordinal
+  GROUP BY a.feature, b.feature
+),
+strong AS (
+  SELECT feature_a, feature_b, r, row_number() OVER (ORDER BY abs(r) DESC, feature_a, feature_b)::INT AS rank
+  FROM pairs WHERE abs(r) >= 0.45 QUALIFY rank <= 20
+)
+SELECT * FROM strong
+UNION ALL
+SELECT feature_a, feature_b, r, NULL FROM pairs
+WHERE feature_a = 'commits_30d' AND feature_b = 'readme_len_30d' AND r IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM strong s WHERE s.feature_a = 'commits_30d' AND s.feature_b = 'readme_len_30d')"""
+
+
+def _high(f: str) -> str:
+    return f"({f} >= smap.p75['{f}'] AND {f} > 0)"
+
+
+REASONS_AND_RISKS_SQL = _with(RECORDS, _LONG, _STATS) + f"""
+SELECT line_id,
+  CASE WHEN len(r) = 0 THEN ['no_strong_signal'] ELSE r END AS reasons, k AS risks
+FROM (
+  SELECT line_id,
+    list_slice(list_filter([
+      CASE WHEN {_high('readme_len_30d')} THEN 'readme_long' END,
+      CASE WHEN readme_has_demo_url_30d = 1 THEN 'demo_link' END,
+      CASE WHEN readme_has_image_30d = 1 THEN 'readme_image' END,
+      CASE WHEN {_high('commits_30d')} THEN 'commits_high' END,
+      CASE WHEN {_high('activity_total_30d')} THEN 'activity_high' END,
+      CASE WHEN prs_30d > 0 THEN 'has_prs' END], lambda x: x IS NOT NULL), 1, 4) AS r,
+    list_slice(list_filter([
+      CASE WHEN has_readme_30d = 0 AND NOT {_high('readme_len_30d')} THEN 'no_readme' END,
+      CASE WHEN commits_30d <= 1 AND NOT {_high('commits_30d')} THEN 'few_commits' END,
+      CASE WHEN issues_30d = 0 AND prs_30d = 0 THEN 'no_issue_activity' END,
+      CASE WHEN contributors_30d <= 1 THEN 'solo' END], lambda x: x IS NOT NULL), 1, 4) AS k
+  FROM labelled CROSS JOIN smap
+)"""
+
+
+def _signal(f: str, numeric: bool) -> str:
+    if numeric:
+        ratio = f"CASE WHEN smap.med['{f}'] <> 0 THEN {f} / smap.med['{f}'] END"
+        return f"CASE WHEN {_high(f)} AND smap.p75['{f}'] > 0 THEN {{'name': '{f}', 'ratio': ({ratio})::DOUBLE}} END"
+    return f"CASE WHEN {f} = 1 THEN {{'name': '{f}', 'ratio': NULL::DOUBLE}} END"
+
+
+THRESHOLD_EXPLANATION_SQL = _with(RECORDS, _LONG, _STATS) + f"""
+SELECT line_id, list_slice(list_filter([
+  {_signal('commits_30d', True)},
+  {_signal('contributors_30d', True)},
+  {_signal('issues_30d', True)},
+  {_signal('readme_len_30d', True)},
+  {_signal('readme_has_demo_url_30d', False)},
+  {_signal('is_org', False)},
+  {_signal('has_pr_activity_30d', False)}], lambda x: x IS NOT NULL), 1, 4) AS signals
+FROM labelled CROSS JOIN smap"""
+
+_BASELINE_ROWS = """
+sig AS (
+  SELECT l.line_id, l.is_top20, s.ordinal, s.feature, s.score
+  FROM labelled l, LATERAL (VALUES (0, 'readme_len_30d', l.readme_len_30d::DOUBLE), (1, 'commits_30d', l.commits_30d::DOUBLE),
+    (2, 'contributors_30d', l.contributors_30d::DOUBLE), (3, 'issues_30d', l.issues_30d::DOUBLE),
+    (4, 'prs_30d', l.prs_30d::DOUBLE), (5, 'activity_total_30d', l.activity_total_30d::DOUBLE)) s(ordinal, feature, score)
+)"""
+
+
+def _baselines_sql() -> str:
+    from seedling.plans.activity_sql import ranking_sql
+
+    ranked = ranking_sql(_BASELINE_ROWS, ["ordinal", "feature"], "line_id")
+    return _with(RECORDS, ranked.replace("\nSELECT ", "\n, report AS (SELECT ", 1) + ")") + """
+SELECT feature, auc, ap, p_at_10, p_at_20,
+  auc IS NOT NULL AND row_number() OVER (ORDER BY auc DESC NULLS LAST, ordinal) = 1 AS best
+FROM report
+UNION ALL
+SELECT 'random', 0.5, avg(is_top20), avg(is_top20), avg(is_top20), false FROM labelled"""
+
+
+SINGLE_FEATURE_BASELINES_SQL = _baselines_sql()

@@ -28,6 +28,11 @@ def _norm(v):
         return None
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        # Maps and structs alike: compare as sorted (key, value) pairs.
+        return tuple(sorted(((k, _norm(x)) for k, x in v.items()), key=lambda kv: str(kv[0])))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):

@@ -16,6 +16,7 @@ CASES = [
     ("outcome_histogram", ["bucket"]),
     ("early_signal_baselines", ["signal"]),
     ("baselines_by_language", ["segment", "signal"]),
+    ("task_summary", []),
 ]
 
 
@@ -24,3 +25,9 @@ def test_matches_reference_sql(spark, sf, name, key):
     job = getattr(activity, name)
     sql = getattr(activity_sql, name.upper() + "_SQL")
     assert_same(job(spark, sf), duckdb_result(sf, sql), key)
+
+
+def test_embedding_lookup_matches_reference_sql(spark, sf):
+    from seedling.plans import embeddings
+
+    assert_same(embeddings.embedding_lookup(spark, sf), duckdb_result(sf, activity_sql.EMBEDDING_LOOKUP_SQL), ["repo_id"])

@@ -17,6 +17,11 @@ CASES = [
     ("cohort_distribution", ["dimension", "value"]),
     ("one_hot_totals", ["column_name"]),
     ("feature_provenance", ["field_group"]),
+    ("feature_quantiles", ["feature"]),
+    ("feature_correlations", ["feature_a", "feature_b"]),
+    ("single_feature_baselines", ["feature"]),
+    ("reasons_and_risks", ["line_id"]),
+    ("threshold_explanation", ["line_id"]),
 ]
 
 
