@@ -97,16 +97,21 @@ def feature_correlations(
     features: DataFrame, columns: list[str] | None = None, top: int = 20, min_abs: float = 0.45,
     always: tuple[str, str] = ("commits_30d", "readme_len_30d"),
 ) -> DataFrame:
-    """The strongest pairs (|r| >= min_abs, top 20, ranked), plus one pair reported whatever its value."""
+    """The strongest pairs (|r| >= min_abs, top 20, ranked), plus one pair reported whatever its value.
+
+    The pair table comes from one aggregate pass and has at most ``d (d - 1) / 2``
+    rows, so it is ranked in one small window and read once.
+    """
     columns = columns or FEATURES
     pairs = pairwise_correlations(features, columns)
-    order = Window.orderBy(F.abs("r").desc(), "feature_a", "feature_b")
-    strong = pairs.filter(F.abs("r") >= min_abs).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
-    extra = pairs.filter((F.col("feature_a") == always[0]) & (F.col("feature_b") == always[1])).withColumn(
-        "rank", F.lit(None).cast("int")
+    strong = F.abs("r") >= min_abs
+    extra = (F.col("feature_a") == always[0]) & (F.col("feature_b") == always[1])
+    order = Window.orderBy(strong.desc(), F.abs("r").desc(), "feature_a", "feature_b")
+    ranked = pairs.withColumn("_n", F.row_number().over(order))
+    top_row = strong & (F.col("_n") <= top)
+    return ranked.filter(top_row | extra).select(
+        "feature_a", "feature_b", "r", F.when(top_row, F.col("_n")).cast("int").alias("rank")
     )
-    missing_extra = extra.join(strong.select("feature_a", "feature_b"), ["feature_a", "feature_b"], "left_anti")
-    return strong.unionByName(missing_extra).select("feature_a", "feature_b", "r", F.col("rank").cast("int"))
 
 
 def single_feature_baselines(

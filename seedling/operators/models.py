@@ -90,6 +90,12 @@ def logistic_recipe(max_iter: int = 1000, c: float = 1.0):
     return fit
 
 
+# Deep forests: a larger node-statistics budget splits more nodes per pass over the data, and caching each
+# row's node id (checkpointed every few levels) avoids re-walking every tree from the root at each level.
+TREE_MEMORY_MB = 1024
+CACHE_NODE_IDS = True
+
+
 def forest_recipe(num_trees: int = 200, max_depth: int = 30, seed: int = 42, max_bins: int = 32):
     """Class-balanced random forest of unpruned trees with square-root feature sampling."""
 
@@ -97,6 +103,7 @@ def forest_recipe(num_trees: int = 200, max_depth: int = 30, seed: int = 42, max
         rf = RandomForestClassifier(
             featuresCol="features", labelCol=label, weightCol="weight", numTrees=num_trees, maxDepth=max_depth,
             featureSubsetStrategy="sqrt", seed=seed, maxBins=max_bins, minInstancesPerNode=1,
+            maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=CACHE_NODE_IDS,
         )
         model = Pipeline(stages=[_assembler(features), rf]).fit(_balanced(train, label))
         return Fitted(model, features)
@@ -138,7 +145,8 @@ def ridge_recipe(alpha: float = 1.0):
 def forest_regressor_recipe(num_trees: int = 200, max_depth: int = 30, seed: int = 42):
     def fit(train: DataFrame, features: list[str], label: str) -> Fitted:
         rf = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=num_trees, maxDepth=max_depth,
-                                   featureSubsetStrategy="all", seed=seed)
+                                   featureSubsetStrategy="all", seed=seed, maxMemoryInMB=TREE_MEMORY_MB,
+                                   cacheNodeIds=CACHE_NODE_IDS)
         return Fitted(Pipeline(stages=[_assembler(features), rf]).fit(train), features)
 
     return fit

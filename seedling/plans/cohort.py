@@ -72,7 +72,8 @@ def collect_into(spark: SparkSession, base: str, target: str, batch: str = "unkn
     Writes the rejects and the per-batch, per-policy and per-language counts
     beside the target; returns the rows appended by this run.
     """
-    built = assemble_cohort(spark, base, quota_cohort(spark, base, target_size), batch)
+    # Assembled once: both the appended rows and the rejects are read from this checkpoint.
+    built = assemble_cohort(spark, base, quota_cohort(spark, base, target_size), batch).checkpoint(eager=True)
     good, rejects = snapshot.split_rejects(built)
     _, appended = snapshot.append_new(spark, good, target)
     rejects.write.mode("overwrite").parquet(f"{target}_rejects")
