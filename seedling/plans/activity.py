@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedling.operators import labels, ranking, windows
+from seedling.session import checkpoint_root
 from seedling.sources.tables import distinct_repos, read_table
 
 
@@ -108,9 +109,15 @@ def _signal_rows(labelled: DataFrame, extra: list[str]) -> DataFrame:
     )
 
 
+def materialised_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled early activity, checkpointed: the ranking metrics read it several times, the event logs once."""
+    checkpoint_root(spark)
+    return labelled_activity(spark, base).checkpoint(eager=True)
+
+
 def early_signal_baselines(spark: SparkSession, base: str) -> DataFrame:
     """How well each raw early signal ranks the later top 20% by stars."""
-    rows = _signal_rows(labelled_activity(spark, base), [])
+    rows = _signal_rows(materialised_activity(spark, base), [])
     report = ranking.ranking_report(rows, "is_top20", "score", "repo_id", ["signal"], short_groups="null")
     return report.select("signal", "rows", "positives", "auc", "ap", "p_at_10", "p_at_20")
 
@@ -118,7 +125,7 @@ def early_signal_baselines(spark: SparkSession, base: str) -> DataFrame:
 def baselines_by_language(spark: SparkSession, base: str) -> DataFrame:
     """Early-signal baselines within each raw language segment (null is its own segment)."""
     langs = entities(spark, base).select("repo_id", F.col("language").alias("segment"))
-    rows = _signal_rows(labelled_activity(spark, base).join(langs, "repo_id"), ["segment"])
+    rows = _signal_rows(materialised_activity(spark, base).join(langs, "repo_id"), ["segment"])
     report = ranking.ranking_report(rows, "is_top20", "score", "repo_id", ["segment", "signal"], short_groups="null")
     return report.select("segment", "signal", "rows", "positives", "auc", "ap", "p_at_10", "p_at_20")
 
