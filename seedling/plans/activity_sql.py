@@ -196,3 +196,6 @@ SELECT e.repo_id,
   CASE WHEN len(v.embedding) = 16 THEN v.embedding ELSE list_transform(range(16), lambda i: 0.0) END AS embedding,
   NOT coalesce(len(v.embedding) = 16, false) AS miss
 FROM ent e LEFT JOIN repo_vectors v USING (repo_id)"""
+
+# The streamed counts, once both logs have arrived, equal the batch window counts.
+STREAM_WINDOW_ACTIVITY_SQL = _with(ENTITIES, EARLY) + " SELECT repo_id, commits_30d, issues_30d, prs_30d FROM act"

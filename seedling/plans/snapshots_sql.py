@@ -266,3 +266,6 @@ SELECT 'random', 0.5, avg(is_top20), avg(is_top20), avg(is_top20), false FROM la
 
 
 SINGLE_FEATURE_BASELINES_SQL = _baselines_sql()
+
+# The streamed table, once every line has arrived, holds exactly the rows of the scan.
+STREAM_SNAPSHOT_INGEST_SQL = SNAPSHOT_SCAN_SQL
