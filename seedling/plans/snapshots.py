@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seedling.operators import diagnostics, features, labels, scoring
 from seedling.session import run_folder
-from seedling.sources import snapshots
+from seedling.sources import feature_io, snapshots
 from seedling.sources.tables import read_table
 
 FEATURE_EXTRACT_COLUMNS = [
@@ -93,6 +93,13 @@ def feature_extract(spark: SparkSession, base: str, allow_legacy: bool = True) -
     return written
 
 
+def feature_table_io(spark: SparkSession, base: str) -> DataFrame:
+    """Write the labelled feature table as CSV with a header and read it back with declared types."""
+    path = f"{run_folder(spark, 'feature-table')}/features_csv"
+    feature_io.write_feature_table(feature_table(spark, base).select(*FEATURE_EXTRACT_COLUMNS), path)
+    return feature_io.read_feature_table(spark, path)
+
+
 def label_by_batch(spark: SparkSession, base: str) -> DataFrame:
     """One top-20% threshold per collection batch, with a report per batch."""
     rows = records(spark, base).select(

@@ -269,3 +269,6 @@ SINGLE_FEATURE_BASELINES_SQL = _baselines_sql()
 
 # The streamed table, once every line has arrived, holds exactly the rows of the scan.
 STREAM_SNAPSHOT_INGEST_SQL = SNAPSHOT_SCAN_SQL
+
+# A CSV round trip of the feature table returns the feature table.
+FEATURE_TABLE_IO_SQL = FEATURE_EXTRACT_SQL

@@ -22,6 +22,7 @@ CASES = [
     ("single_feature_baselines", ["feature"]),
     ("reasons_and_risks", ["line_id"]),
     ("threshold_explanation", ["line_id"]),
+    ("feature_table_io", ["line_id"]),
 ]
 
 
@@ -39,6 +40,20 @@ def test_odd_rows_match_reference_sql(spark, odd, name, key):
     assert_same(job(spark, odd), duckdb_result(odd, sql), key)
 
 
+def test_feature_table_without_label_is_refused_for_training(spark, tmp_path):
+    from seedling.sources import feature_io
+
+    # A made-up two-row feature table that lacks the label column.
+    rows = spark.createDataFrame([(1, "a/b", 3), (2, "a/c", 0)], "line_id bigint, _full_name string, commits_30d bigint")
+    path = str(tmp_path / "unlabelled")
+    feature_io.write_feature_table(rows, path)
+    with pytest.raises(feature_io.MissingLabelError):
+        feature_io.read_feature_table(spark, path)
+    back = feature_io.read_feature_table(spark, path, require_label=False)
+    assert dict(back.dtypes) == {"line_id": "bigint", "_full_name": "string", "commits_30d": "bigint"}
+    assert feature_io.split_columns(back) == (["commits_30d"], ["line_id", "_full_name"])
+
+
 def test_strict_mode_fails_on_legacy_records(spark, sf):
     from seedling.operators.features import StrictModeError
 
