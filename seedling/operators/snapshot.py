@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedling.operators import windows
+from seedling.session import materialise
 
 SNAPSHOT_COLUMNS = [
     "full_name", "repo_id", "language", "created_at", "window_since", "window_until",
@@ -81,7 +82,7 @@ def append_new(spark: SparkSession, snapshots: DataFrame, target: str) -> tuple[
     """
     existing = read_target(spark, target)
     fresh = snapshots if existing is None else snapshots.join(existing.select("full_name"), "full_name", "left_anti")
-    staged = fresh.checkpoint(eager=True)
+    staged = materialise(fresh)
     count = staged.count()
     if count or existing is None:
         staged.write.mode("append").parquet(target)

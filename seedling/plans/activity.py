@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedling.operators import labels, ranking, windows
-from seedling.session import checkpoint_root
+from seedling.session import materialise
 from seedling.sources.tables import distinct_repos, read_table
 
 
@@ -111,8 +111,7 @@ def _signal_rows(labelled: DataFrame, extra: list[str]) -> DataFrame:
 
 def materialised_activity(spark: SparkSession, base: str) -> DataFrame:
     """Labelled early activity, checkpointed: the ranking metrics read it several times, the event logs once."""
-    checkpoint_root(spark)
-    return labelled_activity(spark, base).checkpoint(eager=True)
+    return materialise(labelled_activity(spark, base))
 
 
 def early_signal_baselines(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seedling.operators import features as feat
 from seedling.operators import metrics, models, ranking, splits
 from seedling.plans import snapshots
-from seedling.session import checkpoint_root
+from seedling.session import checkpoint_root, materialise
 
 KEY = "line_id"
 LABEL = feat.LABEL
@@ -20,7 +20,7 @@ def folded_features(spark: SparkSession, base: str, k: int = 5, seed: int = 42)
     """The labelled feature table with stratified folds, checkpointed once for all fits."""
     checkpoint_root(spark)
     table = snapshots.feature_table(spark, base)
-    return splits.stratified_folds(table, KEY, LABEL, k, seed).checkpoint(eager=True)
+    return materialise(splits.stratified_folds(table, KEY, LABEL, k, seed))
 
 
 def model_scores(spark: SparkSession, base: str, model: str, folded: DataFrame | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def backtest_scores(spark: SparkSession, base: str, folded: DataFrame | None = N
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.checkpoint(eager=True)
+    return materialise(out)
 
 
 def group_auc(spark: SparkSession, base: str, folded: DataFrame, groups: dict[str, list[str]]) -> DataFrame:
@@ -99,7 +99,7 @@ def feature_ablation(spark: SparkSession, base: str) -> DataFrame:
 def time_split_backtest(spark: SparkSession, base: str, folded: DataFrame | None = None) -> DataFrame:
     """Forest trained on the earliest 80% of snapshots, tested on the rest, against its CV AUC."""
     folded = folded if folded is not None else folded_features(spark, base)
-    split = splits.chronological_split(folded, "_created_at", KEY).checkpoint(eager=True)
+    split = materialise(splits.chronological_split(folded, "_created_at", KEY))
     train = split.filter(F.col("part") == "train")
     test = split.filter(F.col("part") == "test")
     fitted = models.forest_recipe()(train, feat.FEATURES, LABEL)
@@ -123,7 +123,7 @@ def time_split_backtest(spark: SparkSession, base: str, folded: DataFrame | None
 def segment_cross_validate(spark: SparkSession, base: str, segments: list[str] | None = None) -> DataFrame:
     """A separate forest per language segment with its CV AUC, or the reason it has none."""
     segments = segments or feat.LANGUAGES
-    table = snapshots.feature_table(spark, base).filter(F.col("_language").isin(segments)).checkpoint(eager=True)
+    table = materialise(snapshots.feature_table(spark, base).filter(F.col("_language").isin(segments)))
     counts = {r["_language"]: (r["n"], r["pos"]) for r in table.groupBy("_language").agg(
         F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("pos")).collect()}
 
@@ -138,7 +138,7 @@ def segment_cross_validate(spark: SparkSession, base: str, segments: list[str] |
             return (segment, n, pos, None, "single_class", None)
         status = "low_samples" if n < 50 else "ok"
         rows = splits.stratified_folds(table.filter(F.col("_language") == segment), KEY, LABEL, folds)
-        rows = rows.checkpoint(eager=True)
+        rows = materialise(rows)
         usable = [r["fold"] for r in rows.groupBy("fold").agg(F.countDistinct(LABEL).alias("c")).filter("c = 2").collect()]
         if not usable:
             return (segment, n, pos, folds, "insufficient_samples", None)
@@ -165,7 +165,7 @@ def importance_rows(spark: SparkSession, table: DataFrame) -> DataFrame:
 
 def feature_importance(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """Top ten features per model by importance or absolute standardized coefficient."""
-    table = snapshots.feature_table(spark, base).checkpoint(eager=True)
+    table = materialise(snapshots.feature_table(spark, base))
     imp = importance_rows(spark, table)
     w = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature").asc())
     return imp.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top).select(
@@ -180,7 +180,7 @@ def regression_cv(spark: SparkSession, base: str) -> DataFrame:
     """Ridge, forest and boosted regressors on log stars; fold means of RMSE, MAE and R², best by R²."""
     checkpoint_root(spark)
     table = snapshots.feature_table(spark, base).withColumn("y", F.log1p(F.col("_current_stars").cast("double")))
-    folded = splits.random_folds(table, KEY, 5, 42).checkpoint(eager=True)
+    folded = materialise(splits.random_folds(table, KEY, 5, 42))
 
     def run(name):
         oof = models.out_of_fold(folded, feat.FEATURES, "y", KEY, REGRESSORS[name](), kind="regressor", folds=list(range(5)))
@@ -211,7 +211,7 @@ def kmeans_clusters(spark: SparkSession, base: str, k: int = 4, starts: int = 20
     checkpoint_root(spark)
     z = standardized_features(spark, base)
     vec = VectorAssembler(inputCols=feat.FEATURES, outputCol="features").transform(z).select(KEY, LABEL, "features")
-    vec = vec.checkpoint(eager=True)
+    vec = materialise(vec)
 
     def fit(seed):
         model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode="k-means||", tol=1e-6).fit(vec)
@@ -259,6 +259,6 @@ def project(df: DataFrame, cols: list[str], axes: list[list[float]], names: list
 
 def pca_projection(spark: SparkSession, base: str) -> DataFrame:
     """Two principal components of the standardized features per row."""
-    z = standardized_features(spark, base).checkpoint(eager=True)
+    z = materialise(standardized_features(spark, base))
     axes, _ = principal_axes(z, feat.FEATURES, 2)
     return project(z, feat.FEATURES, axes, ["pc1", "pc2"]).select(KEY, LABEL, "pc1", "pc2")

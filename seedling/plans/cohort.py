@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seedling.operators import cohort, snapshot
 from seedling.plans.activity import entities
-from seedling.session import run_folder
+from seedling.session import materialise, run_folder
 from seedling.sources import snapshots
 from seedling.sources.tables import read_table
 
@@ -73,7 +73,7 @@ def collect_into(spark: SparkSession, base: str, target: str, batch: str = "unkn
     beside the target; returns the rows appended by this run.
     """
     # Assembled once: both the appended rows and the rejects are read from this checkpoint.
-    built = assemble_cohort(spark, base, quota_cohort(spark, base, target_size), batch).checkpoint(eager=True)
+    built = materialise(assemble_cohort(spark, base, quota_cohort(spark, base, target_size), batch))
     good, rejects = snapshot.split_rejects(built)
     _, appended = snapshot.append_new(spark, good, target)
     rejects.write.mode("overwrite").parquet(f"{target}_rejects")

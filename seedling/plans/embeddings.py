@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seedling.operators import embeddings
 from seedling.plans.activity import entities
 from seedling.plans.backtest import principal_axes, project
-from seedling.session import run_folder
+from seedling.session import materialise, run_folder
 from seedling.sources.tables import read_table
 
 WIDTH = 16
@@ -35,7 +35,7 @@ def embedding_pca(spark: SparkSession, base: str) -> DataFrame:
     if WIDTH <= COMPONENTS:
         return looked.select("repo_id")
     cols = [f"v{i}" for i in range(WIDTH)]
-    wide = embeddings.vector_columns(looked, "embedding", WIDTH).checkpoint(eager=True)
+    wide = materialise(embeddings.vector_columns(looked, "embedding", WIDTH))
     means_row = wide.agg(*[F.avg(c).alias(c) for c in cols]).first()
     means = [float(means_row[c]) for c in cols]
     centred = wide.select("repo_id", *[(F.col(c) - F.lit(m)).alias(c) for c, m in zip(cols, means)])

@@ -11,7 +11,7 @@ from seedling.operators import diagnostics, models, ranking, reports, scoring
 from seedling.operators import features as feat
 from seedling.plans import backtest, cohort, snapshots
 from seedling.plans.activity import entities
-from seedling.session import run_folder
+from seedling.session import materialise, run_folder
 from seedling.sources.bundle import build_manifest, load_bundle, save_bundle
 
 KEY = backtest.KEY
@@ -42,7 +42,7 @@ def backtest_train(spark: SparkSession, base: str) -> DataFrame:
     folded = backtest.folded_features(spark, base)
     oof = backtest.backtest_scores(spark, base, folded)
     oof.write.mode("overwrite").parquet(f"{out}/oof_scores")
-    results = models.cv_metrics(oof, LABEL, KEY, ["model"]).select("model", "metric", "mean", "std").checkpoint(eager=True)
+    results = materialise(models.cv_metrics(oof, LABEL, KEY, ["model"]).select("model", "metric", "mean", "std"))
     fit_bundle(spark, folded.drop("fold"), f"{out}/bundle")
     reports.fact_document(out.rsplit("/", 1)[-1], {"model_results": results}).write.mode("overwrite").json(f"{out}/run")
     return results
@@ -51,7 +51,7 @@ def backtest_train(spark: SparkSession, base: str) -> DataFrame:
 def model_bundle_io(spark: SparkSession, base: str) -> DataFrame:
     """Save the refit forest bundle, reload it, and score every row with both copies."""
     out = run_folder(spark, "bundle")
-    table = snapshots.feature_table(spark, base).checkpoint(eager=True)
+    table = materialise(snapshots.feature_table(spark, base))
     fitted, _ = fit_bundle(spark, table, out)
     bundle = load_bundle(spark, out)
     before = fitted.score(table).select(KEY, F.col("score").alias("score"))
@@ -70,7 +70,7 @@ def forest_oof(spark: SparkSession, base: str, folded: DataFrame | None = None)
 def error_analysis(spark: SparkSession, base: str) -> DataFrame:
     """Confident forest errors from held-out scores with their features; a profile per kind is written."""
     out = run_folder(spark, "error-analysis")
-    scored = forest_oof(spark, base).checkpoint(eager=True)
+    scored = materialise(forest_oof(spark, base))
     cases = diagnostics.confident_errors(scored, KEY, LABEL, "score").select(
         "kind", "rank", KEY, "_full_name", "_language", "_current_stars", LABEL, "score", *ERROR_FEATURES
     )
@@ -94,7 +94,7 @@ def ablation_deltas(spark: SparkSession, base: str) -> DataFrame:
 
 def anomaly_rules(spark: SparkSession, base: str) -> DataFrame:
     """Anomalies from segment rates and sizes, fallback rows, strong correlations and the time-split gap."""
-    table = snapshots.feature_table(spark, base).checkpoint(eager=True)
+    table = materialise(snapshots.feature_table(spark, base))
     segments = feature_segments(table, spark.createDataFrame([], "segment string, auc double"))
     provenance = snapshots.feature_provenance(spark, base)
     correlations = diagnostics.feature_correlations(table)
@@ -105,7 +105,7 @@ def anomaly_rules(spark: SparkSession, base: str) -> DataFrame:
 def diagnostics_report(spark: SparkSession, base: str) -> DataFrame:
     """``section, content``: one JSON document per diagnostics section of a run, also written to the run folder."""
     out = run_folder(spark, "diagnostics")
-    table = snapshots.feature_table(spark, base).checkpoint(eager=True)
+    table = materialise(snapshots.feature_table(spark, base))
     folded = backtest.folded_features(spark, base)
     quantile_free = {
         "task_summary": table.agg(
@@ -131,7 +131,7 @@ def diagnostics_report(spark: SparkSession, base: str) -> DataFrame:
     for name, df in sections.items():
         part = reports.nest_rows(df, "content").select(F.lit(name).alias("section"), "content")
         rows = part if rows is None else rows.unionByName(part)
-    rows = rows.checkpoint(eager=True)
+    rows = materialise(rows)
     rows.write.mode("overwrite").json(f"{out}/diagnostics")
     return rows
 
@@ -164,9 +164,9 @@ def score_cohort(
 def cohort_scoring(spark: SparkSession, base: str, as_of: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
     """Train and save the bundle from the snapshot lines, then score and shortlist the fresh cohort."""
     out = run_folder(spark, "cohort-scoring")
-    table = snapshots.feature_table(spark, base).checkpoint(eager=True)
+    table = materialise(snapshots.feature_table(spark, base))
     fit_bundle(spark, table, f"{out}/bundle")
-    shortlist = score_cohort(spark, base, f"{out}/bundle", as_of).checkpoint(eager=True)
+    shortlist = materialise(score_cohort(spark, base, f"{out}/bundle", as_of))
     reports.fact_document(f"radar_{as_of.isoformat()}", {"shortlist": shortlist}).write.mode("overwrite").json(f"{out}/shortlist")
     return shortlist
 
@@ -182,11 +182,11 @@ def fact_document_sink(spark: SparkSession, base: str) -> DataFrame:
     errors = diagnostics.confident_errors(rf, KEY, LABEL, "score").select("kind", "rank", "_full_name", "score", LABEL)
     fit_bundle(spark, table, f"{out}/bundle")
     shortlist = score_cohort(spark, base, f"{out}/bundle")
-    doc = reports.fact_document(out.rsplit("/", 1)[-1], {
+    doc = materialise(reports.fact_document(out.rsplit("/", 1)[-1], {
         "model_results": results,
         "baselines": diagnostics.single_feature_baselines(table),
         "error_cases": errors,
         "shortlist": shortlist,
-    }).checkpoint(eager=True)
+    }))
     doc.write.mode("overwrite").json(f"{out}/document")
     return doc

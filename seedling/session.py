@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the operators are designed around: UTC wall clock, adaptive
 # execution with skew splitting, and Arrow for the few pandas kernels.
@@ -63,6 +63,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed eagerly into the session's shared checkpoint folder, its lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for the outputs of one run of a job."""
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
