@@ -96,8 +96,14 @@ def feature_ablation(spark: SparkSession, base: str) -> DataFrame:
     return group_auc(spark, base, folded, groups).select("grp", F.col("n_features").cast("int"), "auc_mean", "auc_std")
 
 
-def time_split_backtest(spark: SparkSession, base: str, folded: DataFrame | None = None) -> DataFrame:
-    """Forest trained on the earliest 80% of snapshots, tested on the rest, against its CV AUC."""
+def time_split_backtest(
+    spark: SparkSession, base: str, folded: DataFrame | None = None, cv_auc: DataFrame | None = None
+) -> DataFrame:
+    """Forest trained on the earliest 80% of snapshots, tested on the rest, against its CV AUC.
+
+    ``cv_auc`` (one row, column ``_cv_auc``) reuses a forest CV AUC already computed on
+    the same folds, such as the all-features ablation group, instead of fitting it again.
+    """
     folded = folded if folded is not None else folded_features(spark, base)
     split = materialise(splits.chronological_split(folded, "_created_at", KEY))
     train = split.filter(F.col("part") == "train")
@@ -106,8 +112,9 @@ def time_split_backtest(spark: SparkSession, base: str, folded: DataFrame | None
     scored = fitted.score(test).select(KEY, LABEL, "score")
     ranked = ranking.ranking_report(scored, LABEL, "score", KEY, [], short_groups="null")
     conf = metrics.confusion_metrics(scored, LABEL, "score")
-    cv = models.out_of_fold(folded, feat.FEATURES, LABEL, KEY, models.forest_recipe(), folds=list(range(5)))
-    cv_auc = ranking.auc_ap(cv, LABEL, "score", ["fold"]).agg(F.avg("auc").alias("_cv_auc"))
+    if cv_auc is None:
+        cv = models.out_of_fold(folded, feat.FEATURES, LABEL, KEY, models.forest_recipe(), folds=list(range(5)))
+        cv_auc = ranking.auc_ap(cv, LABEL, "score", ["fold"]).agg(F.avg("auc").alias("_cv_auc"))
     sizes = split.agg(
         F.count_if(F.col("part") == "train").alias("n_train"),
         F.count_if(F.col("part") == "test").alias("n_test"),

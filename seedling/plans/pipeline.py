@@ -119,8 +119,12 @@ def diagnostics_report(spark: SparkSession, base: str) -> DataFrame:
     }
     segment_cv = backtest.segment_cross_validate(spark, base)
     segments = feature_segments(table, segment_cv)
-    ablation = backtest.group_auc(spark, base, folded, {k: v for k, v in feat.FEATURE_GROUPS.items() if k != "E"})
-    time_split = backtest.time_split_backtest(spark, base, folded)
+    ablation = materialise(
+        backtest.group_auc(spark, base, folded, {k: v for k, v in feat.FEATURE_GROUPS.items() if k != "E"})
+    )
+    # Group D is the forest on all features over the same folds: its CV AUC is the time split's reference.
+    cv_auc = ablation.filter(F.col("grp") == "D").select(F.col("auc_mean").alias("_cv_auc"))
+    time_split = backtest.time_split_backtest(spark, base, folded, cv_auc)
     sections = dict(quantile_free)
     sections["segments"] = segments
     sections["importances"] = backtest.importance_rows(spark, table)
