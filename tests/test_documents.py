@@ -87,3 +87,33 @@ def test_invalid_bytes_become_one_replacement_each(spark):
     for i, raw in enumerate(samples):
         assert got[i] == raw.decode("utf-8", errors="replace"), (i, got[i])
     assert got[9] is None and got[10] is None
+
+
+def _identity(row):
+    for kind in ("login", "email", "author_name"):
+        value = (row[kind] or "").strip()
+        if value:
+            return f"{'name' if kind == 'author_name' else kind}:{value.lower()}"
+    return None
+
+
+def test_current_state_audit_matches_python_reading(spark, sf):
+    repos = {r["repo_id"] for r in _rows(sf, "repos", ["repo_id"])}
+    authors, latest = {}, {}
+    for c in _rows(sf, "commits", ["repo_id", "sha", "committed_at", "login", "email", "author_name"]):
+        ident = _identity(c)
+        if ident:
+            authors.setdefault(c["repo_id"], set()).add(ident)
+        stamp = (c["committed_at"], c["sha"])
+        if c["repo_id"] not in latest or stamp > latest[c["repo_id"]]:
+            latest[c["repo_id"]] = stamp
+    docs = {(r["repo_id"], r["sha"]): r["content"] for r in _rows(sf, "revisions", ["repo_id", "sha", "content"])}
+    got = {r["repo_id"]: tuple(r) for r in activity.current_state_audit(spark, sf).collect()}
+    assert got.keys() == repos
+    for repo in repos:
+        sha = latest[repo][1] if repo in latest else None
+        text = _decode(docs.get((repo, sha))) if sha else None
+        signals = (False, 0, False, False) if text is None else (
+            len(text) > 0, len(text), bool(IMAGE.search(text)), bool(DEMO.search(text)))
+        want = (repo, min(len(authors.get(repo, ())), 100), sha, *signals)
+        assert got[repo] == want, (got[repo], want)
