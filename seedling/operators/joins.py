@@ -35,15 +35,22 @@ def split_hot_join(
     key: str,
     how: str = "inner",
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
-    """Join events to a table with one row per ``key``, spreading hot keys over several tasks."""
+    """Join events to a table with one row per ``key``, spreading hot keys over several tasks.
+
+    A hot key's events are dealt to salts by a hash of ``spread_by`` (default: all
+    event columns). Naming one identifying column keeps the salt deterministic
+    while letting Catalyst prune the other columns when a caller does not use them.
+    """
+    spread = spread_by or events.columns
     hot = F.broadcast(hot_keys(events.select(key), key, rows_per_task))
     salted_events = (
         events.join(hot, key, "left")
         .withColumn(
             "_salt",
             F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.col("_splits"))
+                F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col("_splits"))
             ),
         )
         .drop("_splits")

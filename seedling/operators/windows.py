@@ -54,7 +54,7 @@ def commit_signals(
         "committed_at",
         author_identity(F.col("login"), F.col("email"), F.col("author_name")).alias("identity"),
     )
-    joined = split_hot_join(events, bounds, "repo_id", rows_per_task=rows_per_task)
+    joined = split_hot_join(events, bounds, "repo_id", rows_per_task=rows_per_task, spread_by=["sha"])
     inside = _in_window("committed_at")
     by_cutoff = F.col("committed_at") <= F.col("window_until")
     stamp = F.struct(F.col("committed_at").alias("at"), F.col("sha").alias("sha"))
@@ -112,7 +112,9 @@ def window_distinct_actors_approx(
         "committed_at",
         author_identity(F.col("login"), F.col("email"), F.col("author_name")).alias("identity"),
     )
-    joined = split_hot_join(events, bounds, "repo_id").filter(_in_window("committed_at")).select("repo_id", "identity")
+    joined = split_hot_join(events, bounds, "repo_id", spread_by=["identity", "committed_at"]).filter(
+        _in_window("committed_at")
+    ).select("repo_id", "identity")
     estimate = joined.groupBy("repo_id").agg(F.approx_count_distinct("identity", rsd).alias("_est"))
     small = estimate.filter(F.col("_est") < exact_below).select("repo_id")
     exact = (
@@ -131,7 +133,7 @@ def window_typed_count(entities: DataFrame, issues: DataFrame, days: int = 30) -
     events = issues.select(
         "repo_id", "issue_id", "created_at", F.col("pull_request").isNotNull().alias("is_pr")
     ).withColumnRenamed("created_at", "opened_at")
-    joined = split_hot_join(events, bounds, "repo_id")
+    joined = split_hot_join(events, bounds, "repo_id", spread_by=["issue_id"])
     inside = _in_window("opened_at")
     agg = joined.groupBy("repo_id").agg(
         F.count_distinct(F.when(inside & ~F.col("is_pr"), F.col("issue_id"))).alias("issues_30d"),
