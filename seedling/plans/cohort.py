@@ -70,14 +70,15 @@ def collect_into(spark: SparkSession, base: str, target: str, batch: str = "unkn
     """Collect the quota cohort into ``target``, skipping names already there.
 
     Writes the rejects and the per-batch, per-policy and per-language counts
-    beside the target; returns the rows appended by this run.
+    into a new folder of this run; returns the rows appended by this run.
     """
     # Assembled once: both the appended rows and the rejects are read from this checkpoint.
     built = materialise(assemble_cohort(spark, base, quota_cohort(spark, base, target_size), batch))
     good, rejects = snapshot.split_rejects(built)
     _, appended = snapshot.append_new(spark, good, target)
-    rejects.write.mode("overwrite").parquet(f"{target}_rejects")
-    snapshot.collection_report(appended).write.mode("overwrite").json(f"{target}_report")
+    report = run_folder(spark, "collection-report")
+    rejects.write.parquet(f"{report}/rejects")
+    snapshot.collection_report(appended).write.json(f"{report}/counts")
     return appended
 
 

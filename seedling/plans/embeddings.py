@@ -21,7 +21,7 @@ def embedding_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Cached vectors per repository, and the misses with their text written as a side output."""
     out = embeddings.embedding_lookup(entities(spark, base), read_table(spark, base, "repo_vectors"), WIDTH)
     folder = run_folder(spark, "embedding-lookup")
-    out.filter("miss").select("repo_id", "text").write.mode("overwrite").parquet(f"{folder}/misses")
+    out.filter("miss").select("repo_id", "text").write.parquet(f"{folder}/misses")
     return out
 
 
@@ -42,6 +42,6 @@ def embedding_pca(spark: SparkSession, base: str) -> DataFrame:
     axes, explained = principal_axes(centred, cols, COMPONENTS)
     folder = run_folder(spark, "embedding-pca")
     manifest = {"means": means, "components": axes, "explained_variance": explained}
-    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").write.mode("overwrite").text(f"{folder}/pca")
+    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").write.text(f"{folder}/pca")
     names = [f"emb_{i}" for i in range(COMPONENTS)]
     return project(centred, cols, axes, names).select("repo_id", *names)

@@ -41,10 +41,10 @@ def backtest_train(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "backtest")
     folded = backtest.folded_features(spark, base)
     oof = backtest.backtest_scores(spark, base, folded)
-    oof.write.mode("overwrite").parquet(f"{out}/oof_scores")
+    oof.write.parquet(f"{out}/oof_scores")
     results = materialise(models.cv_metrics(oof, LABEL, KEY, ["model"]).select("model", "metric", "mean", "std"))
     fit_bundle(spark, folded.drop("fold"), f"{out}/bundle")
-    reports.fact_document(out.rsplit("/", 1)[-1], {"model_results": results}).write.mode("overwrite").json(f"{out}/run")
+    reports.fact_document(out.rsplit("/", 1)[-1], {"model_results": results}).write.json(f"{out}/run")
     return results
 
 
@@ -78,7 +78,7 @@ def error_analysis(spark: SparkSession, base: str) -> DataFrame:
         "mean_commits": "commits_30d", "mean_issues": "issues_30d", "mean_readme_len": "readme_len_30d",
         "mean_stars": "_current_stars",
     })
-    profile.write.mode("overwrite").json(f"{out}/profile")
+    profile.write.json(f"{out}/profile")
     return cases
 
 
@@ -136,7 +136,7 @@ def diagnostics_report(spark: SparkSession, base: str) -> DataFrame:
         part = reports.nest_rows(df, "content").select(F.lit(name).alias("section"), "content")
         rows = part if rows is None else rows.unionByName(part)
     rows = materialise(rows)
-    rows.write.mode("overwrite").json(f"{out}/diagnostics")
+    rows.write.json(f"{out}/diagnostics")
     return rows
 
 
@@ -171,7 +171,7 @@ def cohort_scoring(spark: SparkSession, base: str, as_of: dt.date = dt.date(2025
     table = materialise(snapshots.feature_table(spark, base))
     fit_bundle(spark, table, f"{out}/bundle")
     shortlist = materialise(score_cohort(spark, base, f"{out}/bundle", as_of))
-    reports.fact_document(f"radar_{as_of.isoformat()}", {"shortlist": shortlist}).write.mode("overwrite").json(f"{out}/shortlist")
+    reports.fact_document(f"radar_{as_of.isoformat()}", {"shortlist": shortlist}).write.json(f"{out}/shortlist")
     return shortlist
 
 
@@ -192,5 +192,5 @@ def fact_document_sink(spark: SparkSession, base: str) -> DataFrame:
         "error_cases": errors,
         "shortlist": shortlist,
     }))
-    doc.write.mode("overwrite").json(f"{out}/document")
+    doc.write.json(f"{out}/document")
     return doc

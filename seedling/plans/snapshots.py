@@ -84,12 +84,12 @@ def feature_extract(spark: SparkSession, base: str, allow_legacy: bool = True) -
     out = run_folder(spark, "feature-extract")
     recs = snapshots.read_snapshots(lines(spark, base), quarantine=True, quarantine_path=f"{out}/quarantine")
     table = features.feature_table(recs, allow_legacy).select(*FEATURE_EXTRACT_COLUMNS)
-    table.write.mode("overwrite").parquet(f"{out}/features")
+    table.write.parquet(f"{out}/features")
     written = spark.read.parquet(f"{out}/features")
     threshold = labels.quantile_threshold(written, "_current_stars")
     counts = written.agg(F.count(F.lit(1)).alias("rows"), F.sum("is_top20").cast("bigint").alias("positives"))
-    threshold.crossJoin(counts).write.mode("overwrite").json(f"{out}/label")
-    diagnostics.feature_quantiles(written).write.mode("overwrite").json(f"{out}/feature_stats")
+    threshold.crossJoin(counts).write.json(f"{out}/label")
+    diagnostics.feature_quantiles(written).write.json(f"{out}/feature_stats")
     return written
 
 

@@ -34,8 +34,8 @@ class Bundle:
 
 
 def save_bundle(spark: SparkSession, model: PipelineModel, manifest: dict, folder: str) -> None:
-    model.write().overwrite().save(f"{folder}/model")
-    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode("overwrite").text(
+    model.write().save(f"{folder}/model")
+    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.text(
         f"{folder}/manifest"
     )
 

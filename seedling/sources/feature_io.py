@@ -44,7 +44,7 @@ def table_schema(columns: list[str]) -> str:
 
 def write_feature_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a feature table; CSV gets a header row."""
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     else:

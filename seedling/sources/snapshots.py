@@ -111,7 +111,7 @@ def read_snapshots(lines: DataFrame, quarantine: bool = False, quarantine_path:
             first = bad.limit(1).collect()[0]
             raise MalformedSnapshotLine(f"malformed snapshot line {first['line_no']} of {first['file']}")
     elif quarantine_path is not None:
-        bad.write.mode("overwrite").parquet(quarantine_path)
+        bad.write.parquet(quarantine_path)
     return typed_records(parsed)
 
 

@@ -4,12 +4,16 @@ Commits and issues stream in; repositories are a static table. Each event is
 joined to its repository's window, events outside the window are dropped
 first, repeats are removed with streaming deduplication (its state holds only
 in-window event keys), and per-repository counts are updated in place: each
-micro-batch writes the changed counts to a folder named by its batch id, which
-a replayed batch overwrites, and readers take the latest version per key.
+attempt of a micro-batch writes the changed counts to a new folder under its
+batch id, and readers take the latest batch per key. A replayed batch computes
+the same counts, so an extra attempt only adds an identical copy; nothing is
+ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +50,8 @@ def run_window_counts(counts: DataFrame, table: str, checkpoint: str) -> None:
     """Upsert changed counts into ``table`` for everything available now."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.withColumn("version", F.lit(batch_id)).write.parquet(f"{table}/batch={batch_id}/attempt={attempt}")
 
     q = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
