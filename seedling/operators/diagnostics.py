@@ -76,21 +76,36 @@ def feature_provenance(chosen: DataFrame) -> DataFrame:
 def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every unordered pair (a before b in column order) in one aggregate pass.
 
-    Pairs with a constant column are left out. Columns: ``feature_a, feature_b, r``.
+    Each input row becomes one row per leading column a, carrying a and the
+    columns after it; a grouped aggregate per a then holds at most ``d - 1``
+    population covariances. That is the same Welford arithmetic as one aggregate
+    over all ``d (d - 1) / 2`` pairs, with a far smaller generated aggregate, and
+    the shuffle carries ``d`` partial rows per task. Pairs with a constant column
+    are left out. Columns: ``feature_a, feature_b, r``.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    exprs = []
-    for c in columns:
-        exprs.append(F.stddev_pop(F.col(c).cast("double")).alias(f"sd__{c}"))
-    for i, (a, b) in enumerate(pairs):
-        exprs.append(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"cov__{i}"))
-    stats = df.agg(*exprs)
+    width = len(columns) - 1
     entries = []
-    for i, (a, b) in enumerate(pairs):
-        denominator = F.col(f"sd__{a}") * F.col(f"sd__{b}")
-        r = F.when(denominator > 0, F.col(f"cov__{i}") / denominator)
-        entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("r")))
-    return stats.select(F.explode(F.array(*entries)).alias("p")).select("p.*").filter(F.col("r").isNotNull())
+    for i, a in enumerate(columns[:-1]):
+        partners = [F.col(b).cast("double") for b in columns[i + 1:]]
+        partners += [F.lit(None).cast("double")] * (width - len(partners))
+        entries.append(F.struct(
+            F.lit(i).alias("i"), F.col(a).cast("double").alias("x"), *[y.alias(f"y{j}") for j, y in enumerate(partners)]
+        ))
+    rows = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    stats = [F.stddev_pop("x").alias("sx")]
+    for j in range(width):
+        stats += [F.covar_pop("x", f"y{j}").alias(f"c{j}"), F.stddev_pop(f"y{j}").alias(f"s{j}")]
+    grouped = rows.groupBy("i").agg(*stats)
+    per_pair = grouped.select("i", "sx", F.explode(F.array(*[
+        F.struct(F.lit(j).alias("j"), F.col(f"c{j}").alias("c"), F.col(f"s{j}").alias("sy")) for j in range(width)
+    ])).alias("p"))
+    names = F.array(*[F.lit(c) for c in columns])
+    denominator = F.col("sx") * F.col("p.sy")
+    return per_pair.select(
+        names[F.col("i")].alias("feature_a"),
+        names[F.col("i") + F.col("p.j") + 1].alias("feature_b"),
+        F.when((F.col("sx") > 0) & (F.col("p.sy") > 0), F.col("p.c") / denominator).alias("r"),
+    ).filter(F.col("r").isNotNull())
 
 
 def feature_correlations(
