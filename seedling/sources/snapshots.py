@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seedling.session import materialise
+
 SNAPSHOT_FIELDS: dict[str, str] = {
     "name": "string",
     "full_name": "string",
@@ -105,6 +107,9 @@ def read_snapshots(lines: DataFrame, quarantine: bool = False, quarantine_path:
     on, malformed lines are written to ``quarantine_path`` (when given) and left out.
     """
     parsed = classify_lines(lines)
+    if quarantine_path is not None:
+        # Parsed once: the quarantine write and the typed records both read the checkpoint.
+        parsed = materialise(parsed)
     bad = quarantined(parsed)
     if not quarantine:
         if bad.limit(1).count() > 0:
