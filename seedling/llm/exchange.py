@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seedling.session import run_folder
+
 BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 16 << 20
 
@@ -74,10 +76,27 @@ def blocked(docs: DataFrame, text: str = "text", key: str = "doc_id", block_byte
     return Blocked(frame, blocks, max(0, math.ceil(math.log2(max(1, total / RANGE_BYTES)))), total)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the session's shared checkpoint folder, and read from there."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def block_of(rows: pa.Table) -> int:
     return rows["block"][0].as_py()
 
 
+def range_pieces(keys: np.ndarray, range_bits: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The ranges that hold any of the sorted ``keys``, and the slice of keys in each."""
+    firsts = np.arange(1, 1 << range_bits, dtype=np.uint64)
+    if range_bits:
+        firsts <<= np.uint64(64 - range_bits)
+    cuts = np.r_[0, np.searchsorted(keys, firsts), len(keys)]
+    full = np.flatnonzero(np.diff(cuts))
+    return full, [(int(cuts[i]), int(cuts[i + 1])) for i in full]
+
+
 def ask_rows(
     block: int,
     keys: np.ndarray,
@@ -93,13 +112,9 @@ def ask_rows(
     ``short`` sends only the 32 bits after those that name the range: enough where a rare
     collision may overestimate a total. ``counts`` of None stand for ones.
     """
-    ranges = 1 << range_bits
-    firsts = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - range_bits) if range_bits else np.zeros(0, np.uint64)
-    cuts = np.r_[0, np.searchsorted(keys, firsts), len(keys)]
+    full, pieces = range_pieces(keys, range_bits)
     if short:
         keys = ((keys << np.uint64(range_bits)) >> np.uint64(32)).astype(np.uint32)
-    full = np.flatnonzero(np.diff(cuts))
-    pieces = [(cuts[i], cuts[i + 1]) for i in full]
     cut = lambda values: [None if values is None else values[a:b].tobytes() for a, b in pieces]
     columns = [full, np.full(len(full), block), np.full(len(full), kind), cut(keys), cut(checks), cut(counts)]
     return pa.RecordBatch.from_arrays(
