@@ -19,7 +19,7 @@ recomputed anywhere, and Spark reuses one shuffle of the texts for all steps.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,6 +83,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def added_up(parts: DataFrame) -> dict[int, np.ndarray]:
+    """Sum the arrays (part long, numbers binary: doubles) of each part over all rows.
+
+    Parts have a fixed number and size whatever the data, so the sums fit on the driver.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = total = None
+        for batch in batches:
+            for part, numbers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total = np.frombuffer(numbers) if total is None else total + np.frombuffer(numbers)
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"part": [part], "numbers": [total.tobytes()]})
+
+    summed = parts.groupBy("part").applyInArrow(add, "part long, numbers binary")
+    return {row["part"]: np.frombuffer(row["numbers"]) for row in summed.collect()}
+
+
 def block_of(rows: pa.Table) -> int:
     return rows["block"][0].as_py()
 

@@ -23,6 +23,9 @@ SLICE_BYTES = 1 << 21
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits parts words: for bags of words without punctuation.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[:128] = [not chr(b).isalnum() for b in range(128)]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -64,7 +67,7 @@ _WORD_POWERS = {0: _Powers(0x2545F4914F6CDD1B), 1: _Powers(0x369DEA0F31A53F83)}
 
 @dataclass
 class Words:
-    """The words of consecutive texts: byte ranges in ``data``, hashes, and each text's range of words."""
+    """The words of consecutive texts: byte ranges in ``data``, hashes, and each text's range of words and bytes."""
 
     first_text: int
     data: np.ndarray
@@ -72,6 +75,7 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
     bounds: np.ndarray
+    text_bytes: np.ndarray
 
     @property
     def texts(self) -> int:
@@ -133,10 +137,13 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at, np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
 
 
-def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool = False, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
+def words_of(
+    texts: pa.Array | pa.ChunkedArray, lower: bool = False, slice_bytes: int = SLICE_BYTES, separator: np.ndarray = _SEPARATOR
+) -> Iterator[Words]:
     """Words of all ``texts``, in slices of whole texts of about ``slice_bytes`` each.
 
-    With ``lower``, the letters A to Z are lower-cased first. Null and empty texts have no words.
+    With ``lower``, the letters A to Z are lower-cased first. ``separator`` marks the bytes between
+    words. Null and empty texts have no words.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -144,14 +151,14 @@ def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool = False, slice_bytes
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(at, at[first] + slice_bytes, "right")) - 1)
-        yield _hashed(first, at[first : last + 1] - at[first], buffer[at[first] : at[last]], lower)
+        yield _hashed(first, at[first : last + 1] - at[first], buffer[at[first] : at[last]], lower, separator)
         first = last
 
 
-def _hashed(first: int, at: np.ndarray, data: np.ndarray, lower: bool) -> Words:
+def _hashed(first: int, at: np.ndarray, data: np.ndarray, lower: bool, separator: np.ndarray) -> Words:
     if lower:
         data = _LOWER[data]
-    letter = ~_SEPARATOR[data]
+    letter = ~separator[data]
     begins = letter.copy()
     begins[1:] &= ~letter[:-1]
     ends = letter.copy()
@@ -167,7 +174,7 @@ def _hashed(first: int, at: np.ndarray, data: np.ndarray, lower: bool) -> Words:
         high = max(low + 1, int(np.searchsorted(end, start[low] + SLICE_BYTES, "right")))
         codes[low:high] = _word_codes(data, start[low:high], end[low:high])
         low = high
-    return Words(first, data, start, end, codes, np.searchsorted(start, at))
+    return Words(first, data, start, end, codes, np.searchsorted(start, at), at)
 
 
 def _word_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
