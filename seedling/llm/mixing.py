@@ -24,9 +24,11 @@ END, OUTSIDE = 256, 257
 ORDERS = (1, 2, 3, 5)
 TABLE_BITS = (14, 16, 17, 18)
 GATES, BINS, NODES = 8, 33, 32 + 256
+#: Steps within a bin of summed votes, for reading off probabilities.
+FINER = 16
 PRIOR = 0.3
 LEARNING_RATE = 0.05
-CHUNK = 1 << 18
+CHUNK, COUNTED_AT_ONCE = 1 << 15, 1 << 20
 
 _SHORT = np.zeros(257, np.uint32)
 _SHORT[list(COMMON)] = np.arange(1, len(COMMON) + 1)
@@ -43,30 +45,29 @@ class Mixer:
     refined: np.ndarray = field(default_factory=lambda: np.zeros((NODES, BINS, 2)))
 
     def learn(self, symbols: np.ndarray, place: np.ndarray, topic: np.ndarray, times: np.ndarray) -> None:
-        """Count words seen ``times`` and adjust the weights to what they would have been predicted as before.
+        """Predict words, seen ``times``, from what was learned before; adjust the weights; then count the words.
 
         All arrays have one entry per symbol of the words.
         """
-        for slots, _, bit, seen in _bits(symbols, place, topic, times):
+        if self.counts.any():
+            before = self.scorer()
+            for slots, node, bit, seen in _bits(symbols, place, topic, times):
+                gate, votes, total = before.mixed(slots)
+                chance = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+                missed = seen * (bit - chance)
+                for k, vote in enumerate(votes):
+                    slope = np.bincount(gate, missed * vote, GATES)
+                    bend = np.bincount(gate, seen * vote * vote, GATES) / 4  # at most
+                    before.weights[:, k] += LEARNING_RATE * slope / (bend + 100)
+                cell = node * BINS + _bin(total)
+                self.refined[..., 0] += np.bincount(cell, seen * bit, NODES * BINS).reshape(NODES, BINS)
+                self.refined[..., 1] += np.bincount(cell, seen, NODES * BINS).reshape(NODES, BINS)
+            self.weights = before.weights.astype(float)
+        for slots, _, bit, seen in _bits(symbols, place, topic, times, COUNTED_AT_ONCE):
             for k, order in enumerate(ORDERS):
-                found = np.bincount(slots[k] * 2 + bit, _weight(order, seen), 2 * len(self.counts))
-                self.counts += found.reshape(-1, 2).astype(np.float32)
-        for slots, node, bit, seen in _bits(symbols, place, topic, times):
-            others = self.counts[slots]
-            every = np.arange(len(bit))
-            for k in range(len(ORDERS)):  # as if this word had been seen once less
-                others[k, every, bit] = np.maximum(others[k, every, bit] - 1, 0)
-            votes = np.log((others[..., 1] + PRIOR) / (others[..., 0] + PRIOR))
-            gate = _gate(others[-1].sum(axis=1))
-            total = (self.weights[gate].T * votes).sum(axis=0)
-            chance = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-            for k in range(len(ORDERS)):
-                slope = np.bincount(gate, seen * (bit - chance) * votes[k], GATES)
-                bend = np.bincount(gate, seen * votes[k] ** 2, GATES) / 4  # at most
-                self.weights[:, k] += LEARNING_RATE * slope / (bend + 100)
-            cell = node * BINS + _bin(total)
-            self.refined[..., 0] += np.bincount(cell, seen * bit, NODES * BINS).reshape(NODES, BINS)
-            self.refined[..., 1] += np.bincount(cell, seen, NODES * BINS).reshape(NODES, BINS)
+                first, last = _FIRST_SLOT[k : k + 2]
+                found = np.bincount((slots[k] - first) * 2 + bit, _weight(order, seen), 2 * (last - first))
+                self.counts[first:last] += found.reshape(-1, 2)
 
     def scorer(self) -> Scorer:
         votes = np.log((self.counts[:, 1] + PRIOR) / (self.counts[:, 0] + PRIOR)).astype(np.float32)
@@ -85,16 +86,26 @@ class Scorer:
     weights: np.ndarray
     refined: np.ndarray
 
+    def mixed(self, slots: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """The gate of each bit, the predictors' votes, and their weighted sum."""
+        gate = self.gates[slots[-1] - _FIRST_SLOT[-2]]
+        votes = [self.votes[s] for s in slots]
+        return gate, votes, sum(weight[gate] * vote for weight, vote in zip(self.weights.T.copy(), votes, strict=True))
+
     def log10(self, symbols: np.ndarray, place: np.ndarray, topic: np.ndarray, words: int) -> np.ndarray:
         """The log10 probability of each word, its end included."""
         out = np.zeros(words)
+        fine = BINS * FINER
+        middle = (np.arange(fine) - fine // 2) / (2 * FINER)
+        chance = 0.5 / (1 + np.exp(-middle)) + 0.5 * np.repeat(self.refined, FINER, axis=1)
+        costs = np.log10(np.stack([1 - chance, chance])).astype(np.float32).ravel()  # by bit, node and sum of votes
         for slots, node, bit, word in _bits(symbols, place, topic, np.cumsum(place == 0) - 1):
-            gate = self.gates[slots[-1] - _FIRST_SLOT[-2]]
-            total = np.zeros(len(bit), np.float32)
-            for k in range(len(ORDERS)):
-                total += self.weights[:, k][gate] * self.votes[slots[k]]
-            chance = 0.5 / (1 + np.exp(-np.clip(total, -30, 30))) + 0.5 * self.refined.ravel()[node * BINS + _bin(total)]
-            out += np.bincount(word, np.log10(np.where(bit, chance, 1 - chance)), words)
+            _, _, total = self.mixed(slots)
+            place_in_row = np.clip(total * (2 * FINER) + fine // 2, 0, fine - 1).astype(np.int64)
+            if len(word):
+                first = word[0]
+                found = np.bincount(word - first, costs[(bit * NODES + node) * fine + place_in_row])
+                out[first : first + len(found)] += found
         return out
 
 
@@ -110,7 +121,7 @@ def _weight(order: int, seen: np.ndarray) -> np.ndarray:
 
 
 def _gate(seen: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(1 + seen) / 2, GATES - 1).astype(np.int8)
+    return np.minimum(np.log2(1 + seen) / 2, GATES - 1).astype(np.int64)
 
 
 def _bin(total: np.ndarray) -> np.ndarray:
@@ -130,14 +141,14 @@ def spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
     return symbols, place
 
 
-def _bits(symbols: np.ndarray, place: np.ndarray, topic: np.ndarray, carried: np.ndarray):
+def _bits(symbols: np.ndarray, place: np.ndarray, topic: np.ndarray, carried: np.ndarray, chunk: int = CHUNK):
     """For chunks of symbols and each bit of their codes: table slots by predictor, code node, bit, ``carried``."""
-    for low in range(0, len(symbols), CHUNK):
-        here = symbols[low : low + CHUNK]
-        context, contexts = topic[low : low + CHUNK].astype(np.uint32), []
+    for low in range(0, len(symbols), chunk):
+        here = symbols[low : low + chunk]
+        context, contexts = topic[low : low + chunk].astype(np.uint32), []
         for back in range(1, max(ORDERS) + 1):
             before = np.full(len(here), OUTSIDE, np.uint32)
-            inside = np.flatnonzero(place[low : low + CHUNK] >= back)
+            inside = np.flatnonzero(place[low : low + chunk] >= back)
             before[inside] = symbols[low + inside - back]
             context = (context + before + np.uint32(1)) * np.uint32(0x9E3779B1)
             context ^= context >> np.uint32(15)
@@ -147,13 +158,14 @@ def _bits(symbols: np.ndarray, place: np.ndarray, topic: np.ndarray, carried: np
         rare = np.flatnonzero(short == 0)
         everyone = slice(None)
         for who, code, length, base in ((everyone, short, 5, 0), (rare, here[rare].astype(np.uint32), 8, 32)):
-            held = carried[low : low + CHUNK][who]
-            mine = [c[who] for c in contexts]
+            held = carried[low : low + chunk][who]
+            mine = [c[who] * np.uint32(0xC2B2AE35) for c in contexts]
             for b in range(length if len(code) else 0):
                 node = (code >> np.uint32(length - b)) + np.uint32(base + (1 << b))
                 bit = ((code >> np.uint32(length - 1 - b)) & np.uint32(1)).astype(np.int64)
-                slots = np.stack([
-                    ((c + node * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35) >> np.uint32(32 - size)).astype(np.int64) + first
+                turn = node * np.uint32(0x85EBCA6B)
+                slots = [
+                    ((c + turn) >> np.uint32(32 - size)).astype(np.int64) + first
                     for c, size, first in zip(mine, TABLE_BITS, _FIRST_SLOT[:-1], strict=True)
-                ])
+                ]
                 yield slots, node.astype(np.int64), bit, held
