@@ -18,14 +18,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A number token: optional minus, ASCII digits, optional decimal part (full-width digits are not digits).
 NUMBER_TOKEN = r"-?[0-9]+(?:\.[0-9]+)?"
 # JSON lexer: a string literal (with the colon that makes it a key), or a JSON number.
-JSON_TOKEN = r'"(?:[^"\\]|\\.)*"\s*:?|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
+# Possessive repeats keep the matcher from stacking one frame per character of a long string.
+JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"\s*+:?|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
 # Bare NaN tokens in value position, which strict JSON parsers reject.
-BARE_NAN = r"(?<=[:\[,]\s{0,16})NaN(?=\s*[,\]}])"
+BARE_NAN = r"([:\[,]\s*+)NaN(?=\s*+[,\]}])"
 
 
 def clean_json(doc: Column) -> Column:
     """JSON text with bare ``NaN`` values replaced by ``null``."""
-    return F.regexp_replace(doc, BARE_NAN, "null")
+    return F.regexp_replace(doc, BARE_NAN, "$1null")
 
 
 def number_tokens(text: Column) -> Column:

@@ -64,4 +64,5 @@ def document_signals(text: Column, prefix: str = "", suffix: str = "") -> list[C
 
 def word_tokens(text: Column) -> Column:
     """Lower-cased maximal runs of Unicode letters and digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.transform(runs, F.lower)  # lower-casing first could split a run: some capitals become two characters

@@ -116,5 +116,6 @@ def quota_sample(
 
 def age_window(repos: DataFrame, as_of: dt.date = dt.date(2025, 6, 30), min_age: int = 30, max_age: int = 45) -> DataFrame:
     """Repositories whose age in whole days on ``as_of`` lies in ``[min_age, max_age]``."""
-    age = F.datediff(F.lit(as_of), F.to_date(F.col("created_at")))
+    utc_day = F.floor(F.unix_seconds("created_at") / 86400)  # whatever the session's time zone
+    age = F.lit((as_of - dt.date(1970, 1, 1)).days) - utc_day
     return repos.withColumn("age_days", age.cast("int")).filter(F.col("age_days").between(min_age, max_age))

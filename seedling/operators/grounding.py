@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seedling.functions.json_text import one_json_value
 from seedling.functions.numbers import JSON_TOKEN, clean_json, number_tokens, round_half_even
 
 REQUIRED_SECTIONS = ["## Summary", "## Data", "## Models", "## Baselines", "## Errors", "## Risks", "## Next steps"]
@@ -35,7 +36,7 @@ def text_numbers(texts: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
 def fact_numbers(facts: DataFrame, key: str = "run_id", doc: str = "fact_json") -> DataFrame:
     """``key, value``: every number of each parsable fact document, inside strings too; keys excluded."""
-    cleaned = facts.select(key, clean_json(F.col(doc)).alias("_doc")).filter(F.try_parse_json(F.col("_doc")).isNotNull())
+    cleaned = facts.select(key, clean_json(F.col(doc)).alias("_doc")).filter(one_json_value(F.col("_doc")).isNotNull())
     tokens = cleaned.select(key, F.explode(F.regexp_extract_all(F.col("_doc"), F.lit(JSON_TOKEN), 0)).alias("_t"))
     is_string = F.startswith(F.col("_t"), F.lit('"'))
     is_key = is_string & F.endswith(F.col("_t"), F.lit(":"))
@@ -84,6 +85,11 @@ def band_keys(variants: DataFrame, key: str = "run_id") -> DataFrame:
     )
 
 
+def _finite(x: F.Column) -> F.Column:
+    """Digit runs beyond the range of a double become infinite: they match no fact."""
+    return F.abs(x) < F.lit(float("inf"))
+
+
 def is_exempt(x: F.Column) -> F.Column:
     integral = x == F.floor(x)
     return integral & (x.isin([float(i) for i in EXEMPT_INTEGERS]) | x.between(EXEMPT_YEARS[0], EXEMPT_YEARS[1]))
@@ -92,8 +98,8 @@ def is_exempt(x: F.Column) -> F.Column:
 def grounded_numbers(numbers: DataFrame, variants: DataFrame, key: str = "doc_id", run: str = "run_id") -> DataFrame:
     """Adds ``grounded`` to ``key, run, pos, token, value`` rows: exempt or within a variant's band."""
     x = F.col("value")
-    keyed = numbers.withColumn("mag", _magnitude(x)).withColumn("bucket", F.floor(x / _width(F.col("mag"))))
-    bands = band_keys(variants, run)
+    keyed = numbers.filter(_finite(x)).withColumn("mag", _magnitude(x)).withColumn("bucket", F.floor(x / _width(F.col("mag"))))
+    bands = band_keys(variants.filter(_finite(F.col("variant"))), run)
     hits = (
         keyed.join(bands, [run, "mag", "bucket"])
         .filter(F.abs(F.col("value") - F.col("variant")) <= F.col("tol"))
@@ -143,7 +149,7 @@ def model_metrics(facts: DataFrame, metrics: list[str], key: str = "run_id", doc
 
     A value is a number or the ``mean`` of a ``{mean, std}`` object.
     """
-    cleaned = facts.select(key, clean_json(F.col(doc)).alias("_doc")).filter(F.try_parse_json(F.col("_doc")).isNotNull())
+    cleaned = facts.select(key, clean_json(F.col(doc)).alias("_doc")).filter(one_json_value(F.col("_doc")).isNotNull())
     models_json = F.get_json_object(F.col("_doc"), "$.models")
     per_model = cleaned.select(
         key, F.from_json(models_json, "map<string,string>").alias("_m"), F.json_object_keys(models_json).alias("_k")
@@ -156,8 +162,13 @@ def model_metrics(facts: DataFrame, metrics: list[str], key: str = "run_id", doc
     return rows.select(key, "ordinal", "model", "metric", F.when(~F.isnan(value), value).alias("value"))
 
 
-def model_leaderboard(values: DataFrame, key: str = "run_id") -> DataFrame:
-    """Per run and metric: the model with the largest value (first listed on ties), null when none."""
+def model_leaderboard(values: DataFrame, runs: DataFrame, metrics: list[str], key: str = "run_id") -> DataFrame:
+    """Per run of ``runs`` and metric: the model with the largest value (first listed on ties), null when none.
+
+    A run without models, or whose document does not parse, has a row with no winner for each metric.
+    """
+    every = runs.select(key).distinct().withColumn("metric", F.explode(F.array(*map(F.lit, metrics))))
+    values = every.join(values, [key, "metric"], "left")
     order = Window.partitionBy(key, "metric").orderBy(F.col("value").desc_nulls_last(), F.col("ordinal").asc())
     best = values.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == 1)
     return best.select(key, "metric", F.when(F.col("value").isNotNull(), F.col("model")).alias("winner"), "value")
@@ -167,7 +178,7 @@ def metric_reconcile(values: DataFrame, run_a: str, run_b: str, key: str = "run_
     """Per (model, metric) in either run: a, b, b - a, ok within tolerance, and the overall verdict."""
     a = values.filter(F.col(key) == run_a).select("model", "metric", F.col("value").alias("a"))
     b = values.filter(F.col(key) == run_b).select("model", "metric", F.col("value").alias("b"))
-    joined = a.join(b, ["model", "metric"], "full_outer")
+    joined = a.join(b, ["model", "metric"], "full_outer").filter(F.col("a").isNotNull() | F.col("b").isNotNull())
     diff = F.col("b") - F.col("a")
     ok = F.coalesce(F.abs(diff) < tolerance, F.lit(False))
     out = joined.select("model", "metric", "a", "b", diff.alias("diff"), ok.alias("ok"))

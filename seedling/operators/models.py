@@ -96,10 +96,20 @@ TREE_MEMORY_MB = 1024
 CACHE_NODE_IDS = True
 
 
-def forest_recipe(num_trees: int = 200, max_depth: int = 30, seed: int = 42, max_bins: int = 32):
-    """Class-balanced random forest of unpruned trees with square-root feature sampling."""
+def bounded_rows(train: DataFrame, most: int, seed: int) -> DataFrame:
+    """About ``most`` rows at random if there are more, else all: unpruned trees grow with the rows they are fitted on."""
+    n = train.count()
+    return train if n <= most else train.sample(most / n, seed)
+
+
+def forest_recipe(num_trees: int = 200, max_depth: int = 30, seed: int = 42, max_bins: int = 32, fit_rows: int = 100_000):
+    """Class-balanced random forest of unpruned trees with square-root feature sampling.
+
+    Fitted on at most about ``fit_rows`` rows, so the forest's size does not depend on the table's.
+    """
 
     def fit(train: DataFrame, features: list[str], label: str) -> Fitted:
+        train = bounded_rows(train, fit_rows, seed)
         rf = RandomForestClassifier(
             featuresCol="features", labelCol=label, weightCol="weight", numTrees=num_trees, maxDepth=max_depth,
             featureSubsetStrategy="sqrt", seed=seed, maxBins=max_bins, minInstancesPerNode=1,

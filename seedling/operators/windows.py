@@ -95,16 +95,10 @@ def window_distinct_actors(entities: DataFrame, commits: DataFrame, days: int =
     return commit_signals(entities, commits, days).select("repo_id", "contributors_30d")
 
 
-def window_distinct_actors_approx(
-    entities: DataFrame, commits: DataFrame, days: int = 30, rsd: float = 0.01, exact_below: int = 32
-) -> DataFrame:
-    """HyperLogLog estimate of distinct early authors, exact for small counts.
+def window_distinct_actors_approx(entities: DataFrame, commits: DataFrame, days: int = 30, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct early authors from one HyperLogLog sketch per repository.
 
-    With ``rsd=0.01`` the estimate is far inside a 5% relative error. A small
-    count can still be off by one when two authors share a register, so
-    repositories whose estimate is below ``exact_below`` are recounted exactly
-    from their distinct (repository, author) pairs; those repositories have few
-    authors by construction, so the recount stays small however large the log is.
+    With ``2**14`` registers small counts are exact in practice and large ones well inside a 5% error.
     """
     bounds = window_bounds(entities, days)
     events = commits.select(
@@ -112,18 +106,8 @@ def window_distinct_actors_approx(
         "committed_at",
         author_identity(F.col("login"), F.col("email"), F.col("author_name")).alias("identity"),
     )
-    joined = split_hot_join(events, bounds, "repo_id", spread_by=["identity", "committed_at"]).filter(
-        _in_window("committed_at")
-    ).select("repo_id", "identity")
-    estimate = joined.groupBy("repo_id").agg(F.approx_count_distinct("identity", rsd).alias("_est"))
-    small = estimate.filter(F.col("_est") < exact_below).select("repo_id")
-    exact = (
-        joined.join(small, "repo_id", "left_semi").filter(F.col("identity").isNotNull()).distinct()
-        .groupBy("repo_id").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    agg = estimate.join(exact, "repo_id", "left").select(
-        "repo_id", F.coalesce(F.col("_exact"), F.col("_est")).alias("contributors_30d")
-    )
+    joined = split_hot_join(events, bounds, "repo_id", spread_by=["identity", "committed_at"]).filter(_in_window("committed_at"))
+    agg = joined.groupBy("repo_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("identity", lg_k)).alias("contributors_30d"))
     return entities.select("repo_id").join(agg, "repo_id", "left").fillna(0, ["contributors_30d"])
 
 

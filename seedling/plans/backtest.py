@@ -146,7 +146,9 @@ def segment_cross_validate(spark: SparkSession, base: str, segments: list[str] |
         status = "low_samples" if n < 50 else "ok"
         rows = splits.stratified_folds(table.filter(F.col("_language") == segment), KEY, LABEL, folds)
         rows = materialise(rows)
-        usable = [r["fold"] for r in rows.groupBy("fold").agg(F.countDistinct(LABEL).alias("c")).filter("c = 2").collect()]
+        # a fold can be scored and ranked only if both classes are inside it and outside it
+        sizes = rows.groupBy("fold").agg(F.sum(LABEL).alias("pos"), F.sum(1 - F.col(LABEL)).alias("neg")).collect()
+        usable = [r["fold"] for r in sizes if 0 < r["pos"] < pos and 0 < r["neg"] < neg]
         if not usable:
             return (segment, n, pos, folds, "insufficient_samples", None)
         oof = models.out_of_fold(rows, feat.FEATURES, LABEL, KEY, models.forest_recipe(), folds=sorted(usable), threads=2)

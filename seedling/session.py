@@ -7,7 +7,6 @@ has no such folder gets a private one made here.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,10 +71,3 @@ def materialise(df: DataFrame) -> DataFrame:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for the outputs of one run of a job."""
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder when the path is a plain local path."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seedling.functions.json_text import one_json_value
 from seedling.session import materialise
 
 SNAPSHOT_FIELDS: dict[str, str] = {
@@ -71,7 +72,7 @@ def _get(v: Column, path: str, kind: str) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``_v`` (parsed VARIANT), ``_blank`` and ``_ok`` (one JSON object) to each line."""
     trimmed = F.regexp_replace(F.col("line"), r"(?U)^\s+|\s+$", "")
-    v = F.try_parse_json(F.col("line"))
+    v = one_json_value(F.col("line"))
     return lines.select(
         "*",
         v.alias("_v"),
@@ -80,7 +81,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "_ok",
         F.col("_v").isNotNull()
         & F.startswith(F.schema_of_variant(F.col("_v")), F.lit("OBJECT"))
-        & trimmed.rlike(r"(?s)^\{.*\}$"),
+        & F.startswith(trimmed, F.lit("{")),
     )
 
 
