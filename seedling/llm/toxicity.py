@@ -50,7 +50,7 @@ class Link:
 
 def _holds(slots: np.ndarray, text: np.ndarray, texts: int, wanted: np.ndarray) -> np.ndarray:
     """Which texts hold which of the sorted ``wanted`` slots."""
-    out = np.zeros((texts, len(wanted)))
+    out = np.zeros((texts, len(wanted)), np.float32)
     if len(wanted):
         at = np.minimum(np.searchsorted(wanted, slots), len(wanted) - 1)
         found = wanted[at] == slots
@@ -67,12 +67,12 @@ def _fit_link(slots: np.ndarray, text: np.ndarray, labels: np.ndarray, earlier:
     apart[yes + no < RARE] = 0
     telling = np.sort(np.argsort(-np.abs(apart), kind="stable")[:TELLING_WORDS])
     telling = telling[apart[telling] != 0]
-    x = np.hstack([_holds(slots, text, len(labels), telling), earlier, np.ones((len(labels), 1))])
+    x = np.hstack([_holds(slots, text, len(labels), telling), earlier, np.ones((len(labels), 1))]).astype(np.float32)
     weights, penalty = np.zeros(x.shape[1]), np.r_[np.full(x.shape[1] - 1, 1.0), 1e-6]
     for _ in range(12):  # Newton steps
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (labels - chance) - penalty * weights
-        bend = (x * (chance * (1 - chance) + 1e-6)[:, None]).T @ x + np.diag(penalty)
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights.astype(np.float32), -30, 30)))
+        slope = x.T @ (labels - chance).astype(np.float32) - penalty * weights
+        bend = (x * (chance * (1 - chance) + 1e-6)[:, None].astype(np.float32)).T @ x + np.diag(penalty)
         weights += np.linalg.solve(bend, slope)
     n = len(telling)
     return Link(telling, weights[:n], weights[n:-1], float(weights[-1]))
@@ -81,7 +81,8 @@ def _fit_link(slots: np.ndarray, text: np.ndarray, labels: np.ndarray, earlier:
 def fit_chain(texts: list[np.ndarray], labels: np.ndarray) -> list[Link]:
     """One link for each column of 0/1 ``labels``, in order."""
     text, slots = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
-    earlier, chain, fold = np.zeros((len(texts), 0)), [], np.arange(len(texts)) % FOLDS
+    earlier, chain = np.zeros((len(texts), 0)), []
+    fold = np.random.default_rng(5).permutation(len(texts)) % FOLDS
     for column in labels.T:
         out_of_fold = np.zeros(len(texts))
         for one in range(FOLDS):
@@ -127,7 +128,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, judgements: list[str]) -
     held = docs.join(picked, "doc_id").select("doc_id", "text", *(F.col(j).cast("double") for j in judgements))
     learned = held.mapInArrow(slots, "doc_id long, slots binary, " + ", ".join(f"{j} double" for j in judgements)).toPandas()
     learned = learned.sort_values("doc_id", kind="stable")
-    chain = fit_chain([np.frombuffer(s, np.int32).astype(np.int64) for s in learned["slots"]], learned[judgements].to_numpy()) if len(learned) else []
+    chain = fit_chain([np.frombuffer(s, np.int32) for s in learned["slots"]], learned[judgements].to_numpy()) if len(learned) else []
     shared = spark.sparkContext.broadcast(chain)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
