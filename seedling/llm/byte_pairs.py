@@ -72,6 +72,8 @@ class Encoder:
         self.vocabulary = vocabulary
         self.longest = max(map(len, vocabulary.ids))
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
+        self.ranks = {pair: rank for pair, (rank, _) in vocabulary.merges.items()}
+        self.made = [token for _, token in vocabulary.merges.values()]
         self.words: dict[str, bytes] = {}
         self.compatible: dict[int, bool] = {}
 
@@ -112,8 +114,10 @@ class Encoder:
         fits = np.array([self._fits(p) for p in pairs.tolist()], bool)
         wrong = np.zeros(len(words), bool)
         wrong[word[1:][inside][~fits[which]]] = True
+        guessed, ends = tokens.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
         return [
-            np.array(self.merge(w) if bad else g, "<u4").tobytes() for w, g, bad in zip(words, guesses, wrong.tolist(), strict=True)
+            np.array(self.merge(w), "<u4").tobytes() if bad else guessed[a:b]
+            for w, bad, a, b in zip(words, wrong.tolist(), [0, *ends], ends, strict=False)
         ]
 
     def _fits(self, pair: int) -> bool:
@@ -126,15 +130,20 @@ class Encoder:
 
     def merge(self, word: bytes) -> list[int]:
         """Exact encoding: merge the neighbours of the lowest rank, leftmost first, while there are any."""
-        ids, merges = self.vocabulary.ids, self.vocabulary.merges
+        ids, rank_of, made = self.vocabulary.ids, self.ranks.get, self.made
         tokens = [ids[word[i : i + 1]] for i in range(len(word))]
         if len(tokens) > 200:
             return self._merge_long(tokens)
-        while len(tokens) > 1:
-            best = min((merges.get(pair, (1 << 40, 0)) + (i,) for i, pair in enumerate(zip(tokens, tokens[1:]))), default=None)
-            if best[0] == 1 << 40:
-                break
-            tokens[best[2] : best[2] + 2] = [best[1]]
+        never = len(made)
+        ranks = [rank_of(pair, never) for pair in zip(tokens, tokens[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            tokens[i : i + 2] = [made[best]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank_of((tokens[i - 1], tokens[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank_of((tokens[i], tokens[i + 1]), never)
         return tokens
 
     def _merge_long(self, tokens: list[int]) -> list[int]:
