@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,11 @@ class Vocabulary:
         special = set(self.special.values())
         self.ids = {t: i for i, t in enumerate(self.tokens) if i not in special}
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """One encoder for all tasks of a worker process, so that words stay known from task to task."""
+        return Encoder(self)
+
     @classmethod
     def read(cls, path: str) -> Vocabulary:
         with open(path, encoding="utf-8") as file:
@@ -176,7 +182,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value.encoder
         for batch in batches:
             texts, ids, low = [t or "" for t in batch.column("text").to_pylist()], [], 0
             while low < len(texts):
