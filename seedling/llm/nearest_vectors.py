@@ -27,6 +27,7 @@ SAMPLE, LEAF = 20_000, 400
 #: The share of all leaves that a query opens. Uniformly random vectors need this many for a recall of 0.95.
 SEARCH_SHARE = 0.35
 GROUP_ROWS = 20_000
+QUERIES_AT_ONCE = 500
 
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -156,7 +157,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, share: float
                 yield pa.RecordBatch.from_arrays(columns, names=["tree", "leaf", "vec_id", "vector"])
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # a query is repeated for each leaf that it opens, so few are taken at once
+        for batch in (b.slice(low, QUERIES_AT_ONCE) for b in batches for low in range(0, b.num_rows, QUERIES_AT_ONCE)):
             found = list(forest.value.search(_matrix(batch.column("vector")), share))
             pairs = np.array([p for f in found for p in f], np.int64).reshape(-1, 2)
             at = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
