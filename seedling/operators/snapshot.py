@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from seedling.operators import windows
 from seedling.session import materialise
 
+# The ids of a cohort of up to this many repositories (some megabytes) are broadcast to narrow the logs.
+BROADCAST_COHORT = 1_000_000
+
 SNAPSHOT_COLUMNS = [
     "full_name", "repo_id", "language", "created_at", "window_since", "window_until",
     "commits_30d", "issues_30d", "prs_30d", "contributors_30d",
@@ -32,15 +35,24 @@ def assemble(
     """One nested-free snapshot row per cohort repository.
 
     ``cohort`` has ``repo_id, policy, language`` (the search language); the
-    remaining repository fields come from ``repos`` (one row per repo_id).
+    remaining repository fields come from ``repos`` (one row per repo_id). The
+    cohort is picked once, and every log is narrowed to it before anything else.
     """
-    ents = repos.join(cohort.select("repo_id", "policy", F.col("language").alias("query_language")), "repo_id")
-    sig = windows.commit_signals(ents, commits, days)
-    typed = windows.window_typed_count(ents, issues, days)
-    early_doc = windows.document_at(sig, revisions, "readme_ref_sha", suffix="_30d")
-    latest_doc = windows.document_at(sig, revisions, "latest_sha")
+    ents = materialise(repos.join(cohort.select("repo_id", "policy", F.col("language").alias("query_language")), "repo_id"))
+    ids = ents.select("repo_id")
+    if ents.count() <= BROADCAST_COHORT:
+        ids = F.broadcast(ids)
+
+    def of_cohort(log: DataFrame) -> DataFrame:
+        return log.join(ids, "repo_id", "left_semi")
+
+    sig = materialise(windows.commit_signals(ents, of_cohort(commits), days))
+    typed = windows.window_typed_count(ents, of_cohort(issues), days)
+    documents = of_cohort(revisions)
+    early_doc = windows.document_at(sig, documents, "readme_ref_sha", suffix="_30d")
+    latest_doc = windows.document_at(sig, documents, "latest_sha")
     owner = windows.owner_enrich(ents, owners).drop("owner_login", "is_org")
-    outcome = windows.outcome_refresh(ents, outcomes)
+    outcome = windows.outcome_refresh(ents, of_cohort(outcomes))
     bounds = windows.window_bounds(ents, days).drop("created_at")
     joined = (
         ents.join(bounds, "repo_id")

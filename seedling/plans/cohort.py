@@ -69,11 +69,15 @@ def assemble_cohort(spark: SparkSession, base: str, picked: DataFrame, batch: st
 def collect_into(spark: SparkSession, base: str, target: str, batch: str = "unknown", target_size: int = 500) -> DataFrame:
     """Collect the quota cohort into ``target``, skipping names already there.
 
+    The target is read first, so a restart assembles only what is missing.
     Writes the rejects and the per-batch, per-policy and per-language counts
     into a new folder of this run; returns the rows appended by this run.
     """
+    picked, existing = quota_cohort(spark, base, target_size), snapshot.read_target(spark, target)
+    if existing is not None:
+        picked = picked.join(existing.select("full_name"), "full_name", "left_anti")
     # Assembled once: both the appended rows and the rejects are read from this checkpoint.
-    built = materialise(assemble_cohort(spark, base, quota_cohort(spark, base, target_size), batch))
+    built = materialise(assemble_cohort(spark, base, picked, batch))
     good, rejects = snapshot.split_rejects(built)
     _, appended = snapshot.append_new(spark, good, target)
     report = run_folder(spark, "collection-report")

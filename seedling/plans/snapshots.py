@@ -78,11 +78,12 @@ def feature_extract(spark: SparkSession, base: str, allow_legacy: bool = True) -
     """Feature extraction with its side outputs.
 
     Quarantines malformed lines, audits strict fields (failing in strict mode),
-    writes the feature table, the label threshold and positive count, and the
-    feature medians, p75 and p90, all under one run folder; returns the table.
+    writes the audit's counts, the feature table, the label threshold and positive
+    count, and the feature medians, p75 and p90, all under one run folder; returns the table.
     """
     out = run_folder(spark, "feature-extract")
     recs = snapshots.read_snapshots(lines(spark, base), quarantine=True, quarantine_path=f"{out}/quarantine")
+    features.strict_field_audit(recs).write.json(f"{out}/strict_fields")
     table = features.feature_table(recs, allow_legacy).select(*FEATURE_EXTRACT_COLUMNS)
     table.write.parquet(f"{out}/features")
     written = spark.read.parquet(f"{out}/features")
