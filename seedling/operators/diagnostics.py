@@ -155,13 +155,14 @@ def single_feature_baselines(
 
 
 def feature_quantiles(features: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Interpolated median, p75 and p90 of each feature column, in one aggregate."""
+    """Interpolated median, p75 and p90 of each feature column, null for a feature without values."""
     columns = columns or FEATURES
-    qs = F.array(F.lit(0.5), F.lit(0.75), F.lit(0.9))
-    agg = features.agg(*[F.percentile(F.col(c).cast("double"), qs).alias(c) for c in columns])
-    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("q")) for c in columns]))
-    return agg.select(stacked.alias("s")).select(
-        "s.feature", F.col("s.q")[0].alias("median"), F.col("s.q")[1].alias("p75"), F.col("s.q")[2].alias("p90")
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns]))
+    values = features.select(stacked.alias("s")).select("s.feature", "s.value")
+    quantiles = ranking.exact_quantiles(values, "value", [0.5, 0.75, 0.9], ["feature"])
+    names = features.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("feature"))
+    return names.join(quantiles, "feature", "left").select(
+        "feature", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(["median", "p75", "p90"])]
     )
 
 

@@ -29,7 +29,9 @@ def cumulative_before(
 ) -> DataFrame:
     """Adds ``<c>_before``: the sum of ``c`` over rows of the same group with a smaller ``order_col``.
 
-    ``order_col`` must be distinct within a group (aggregate first).
+    ``order_col`` must be distinct within a group (aggregate first). Cut points are a few
+    kilobytes a group: adaptive execution broadcasts them when their measured size is small,
+    and otherwise splits the partitions of large groups.
     """
     fractions = [i / buckets for i in range(1, buckets)]
     grouped = df.groupBy(*by) if by else df.groupBy()
@@ -54,6 +56,29 @@ def cumulative_before(
     return out.drop("_bucket", *[f"_off_{c}" for c in sums])
 
 
+def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] | None = None) -> DataFrame:
+    """``by..., quantiles``: the linearly interpolated quantiles of ``value`` in each group, in the order of ``qs``.
+
+    Cumulative counts find the two order statistics around each quantile, so no task holds all
+    values of a group. Null values do not count; without any others the quantiles are null.
+    """
+    by = by or []
+    counts = df.groupBy(*by, F.col(value).cast("double").alias("_value")).agg(F.count("_value").alias("_n"))
+    totals = (counts.groupBy(*by) if by else counts.groupBy()).agg(F.sum("_n").alias("_total"))
+    ranked = join_by(cumulative_before(counts, by, "_value", ["_n"]), totals, by)
+
+    def value_at(rank):
+        inside = (F.col("_n_before") <= rank) & (rank < F.col("_n_before") + F.col("_n"))
+        return F.max(F.when(inside, F.col("_value")))
+
+    quantiles = []
+    for q in qs:
+        place = (F.col("_total") - 1) * F.lit(float(q))
+        low, high, share = value_at(F.floor(place)), value_at(F.ceil(place)), F.max(place - F.floor(place))
+        quantiles.append(F.when(low == high, low).otherwise((1 - share) * low + share * high))
+    return (ranked.groupBy(*by) if by else ranked.groupBy()).agg(F.array(*quantiles).alias("quantiles"))
+
+
 def score_counts(scored: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
     """One row per (group, distinct score) with positive and negative counts."""
     return scored.groupBy(*by, score).agg(

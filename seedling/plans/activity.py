@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedling.operators import labels, ranking, windows
-from seedling.session import materialise
+from seedling.session import materialise, run_folder
 from seedling.sources.tables import distinct_repos, read_table
 
 
@@ -71,8 +71,10 @@ def labelled_outcomes(spark: SparkSession, base: str, q: float = 0.8) -> DataFra
 
 
 def label_top_quantile(spark: SparkSession, base: str) -> DataFrame:
-    """Top-20% label of each repository by later stars."""
-    return labelled_outcomes(spark, base).select("repo_id", "stars", "threshold", "is_top20")
+    """Top-20% label of each repository by later stars; the threshold and the positives go to a run folder as a report."""
+    labelled = materialise(labelled_outcomes(spark, base).select("repo_id", "stars", "threshold", "is_top20"))
+    labels.label_report(labelled).write.json(run_folder(spark, "label-report"))
+    return labelled
 
 
 def label_threshold_approx(spark: SparkSession, base: str, rank_error: float = 0.005) -> DataFrame:
