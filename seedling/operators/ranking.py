@@ -63,7 +63,8 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] |
     values of a group. Null values do not count; without any others the quantiles are null.
     """
     by = by or []
-    counts = df.groupBy(*by, F.col(value).cast("double").alias("_value")).agg(F.count("_value").alias("_n"))
+    values = df.select(*by, F.col(value).cast("double").alias("_value"))
+    counts = values.groupBy(*by, "_value").agg(F.count("_value").alias("_n"))
     totals = (counts.groupBy(*by) if by else counts.groupBy()).agg(F.sum("_n").alias("_total"))
     ranked = join_by(cumulative_before(counts, by, "_value", ["_n"]), totals, by)
 
