@@ -25,7 +25,8 @@ from seedling.sources.tables import read_table
 
 #: How texts are cut into words before byte pairs are merged.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-KNOWN_WORDS = 400_000
+#: An encoder forgets what it has seen beyond so many words or pairs, and every longer word at once.
+KNOWN_WORDS, KNOWN_PAIRS, LONG_WORD = 400_000, 1_000_000, 200
 SLICE_CHARS = 1 << 20
 
 
@@ -72,10 +73,15 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts; remembers words and pairs of tokens that it has seen."""
+    """Encodes texts; remembers words and pairs of tokens that it has seen.
+
+    It holds the parts of the vocabulary but not the vocabulary itself, which may hold it: without
+    a cycle, a worker process frees all of it as soon as its tasks need another broadcast.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+        self.ids, self.tokens = vocabulary.ids, vocabulary.tokens
+        self.merges, self.special_ids = vocabulary.merges, vocabulary.special
         self.longest = max(map(len, vocabulary.ids))
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
         self.ranks = {pair: rank for pair, (rank, _) in vocabulary.merges.items()}
@@ -88,11 +94,17 @@ class Encoder:
         cut = [self._cut(t) for t in texts]
         if len(self.words) > KNOWN_WORDS:
             self.words = {}
+        if len(self.compatible) > KNOWN_PAIRS:
+            self.compatible = {}
         new = list(set().union(*cut) - self.words.keys())
         self.words.update(zip(new, self._encode_words([w.encode() for w in new]), strict=True))
-        for text, i in self.vocabulary.special.items():
+        for text, i in self.special_ids.items():
             self.words[text] = np.array([i], "<u4").tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        encoded = [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.words[word]
+        return encoded
 
     def _cut(self, text: str) -> list[str]:
         if self.special is None or not self.special.search(text):
@@ -101,7 +113,7 @@ class Encoder:
         return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else WORD.findall(part))]
 
     def _guess(self, word: bytes) -> list[int]:
-        ids, found, at = self.vocabulary.ids, [], 0
+        ids, found, at = self.ids, [], 0
         while at < len(word):
             for end in range(min(len(word), at + self.longest), at, -1):
                 if (token := ids.get(word[at:end])) is not None:
@@ -130,13 +142,13 @@ class Encoder:
         """Whether two neighbouring tokens are what merging makes of their joined bytes."""
         if (known := self.compatible.get(pair)) is None:
             a, b = pair >> 32, pair & 0xFFFFFFFF
-            joined = self.vocabulary.tokens[a] + self.vocabulary.tokens[b]
+            joined = self.tokens[a] + self.tokens[b]
             known = self.compatible[pair] = self.merge(joined) == [a, b]
         return known
 
     def merge(self, word: bytes) -> list[int]:
         """Exact encoding: merge the neighbours of the lowest rank, leftmost first, while there are any."""
-        ids, rank_of, made = self.vocabulary.ids, self.ranks.get, self.made
+        ids, rank_of, made = self.ids, self.ranks.get, self.made
         tokens = [ids[word[i : i + 1]] for i in range(len(word))]
         if len(tokens) > 200:
             return self._merge_long(tokens)
@@ -156,7 +168,7 @@ class Encoder:
         """The same with a queue of merges, for words of any length."""
         import heapq
 
-        merges, n = self.vocabulary.merges, len(tokens)
+        merges, n = self.merges, len(tokens)
         after, before = [*range(1, n), -1], [-1, *range(n - 1)]
         queue = [(merges[p][0], i, *p) for i, p in enumerate(zip(tokens, tokens[1:])) if p in merges]
         heapq.heapify(queue)
