@@ -4,11 +4,12 @@ Two scores are computed for every text, both as log10 probabilities of its lower
 words followed by one end token:
 
 * the *base* score takes each token on its own, by its count in the training documents;
-* the *model* score also spells each word bit by bit with an online logistic mix of
-  hashed-context predictors (see ``mixing``) that know the document's topic.
+* the *model* score predicts each word from the words before it, the document's topic and
+  the word's count, with an online logistic mix of hashed-context predictors (see ``word_mixing``).
 
-Both treat all words that never occur in training as one outcome. The model gives it the
-share that words seen only once have in training (the Good-Turing estimate).
+Words that never occur in training are one outcome to the base score. The model gives them
+together the share that words seen only once have in training (the Good-Turing estimate), and
+then spells each of them bit by bit (see ``mixing``), so its score is that of the whole text.
 
 Training and scoring are one pass over the texts each. Training reduces every task's words
 to distinct counts and a model of fixed size; both are merged by key. Scoring asks for the
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from seedling.llm.exchange import ANSWER_SCHEMA, ask_rows, block_of, blocked, range_pieces, stored, totals_of
 from seedling.llm.mixing import Mixer, spelled
+from seedling.llm.word_mixing import WordMixer, code_of
 from seedling.llm.words import Words, words_of
 from seedling.sources.tables import read_table
 
@@ -35,41 +37,40 @@ END_KEY = np.uint64(0x7C3A_51B6_90D2_EF48)
 COUNTS_SLICE = 8 << 20
 MODEL_PARTS = 16
 TOPICS = 32
-#: How much of a known word's probability comes from its count; the rest comes from its spelling.
-COUNTED = 0.8
 MAX_COUNT = (1 << 32) - 1
 
 _LEARNED = pa.schema([("kind", pa.int32()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 _LEARNED_SQL = "kind int, part long, keys binary, counts binary"
-VOCABULARY, BIT_COUNTS, WEIGHTS, REFINED = range(4)
+VOCABULARY, BIT_COUNTS, WEIGHTS, REFINED, WORD_COUNTS = range(5)
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
 
 
 @dataclass
 class Tokens:
-    """The tokens of a slice of texts: all words, then one end for each text.
+    """The tokens of a slice of texts in order: the words of each text, then its end.
 
-    ``hashes`` are the sorted distinct word hashes. Tokens of the same word in texts of the same
-    topic are one *kind*: its word (an index, the end being the last), topic and count.
+    ``keys`` are the hashes of the distinct tokens: sorted words, then the end. Every token has its
+    ``kind`` (an index of ``keys``), ``text`` and ``topic``.
     """
 
-    hashes: np.ndarray
-    text: np.ndarray
+    keys: np.ndarray
     kind: np.ndarray
-    word: np.ndarray
+    text: np.ndarray
     topic: np.ndarray
-    times: np.ndarray
-    symbols: np.ndarray
-    place: np.ndarray
+    words: Words
 
-    def each_symbol(self, values: np.ndarray) -> np.ndarray:
-        """A value of every kind, repeated for the symbols it is spelled with."""
-        return np.repeat(values, np.diff(np.r_[np.flatnonzero(self.place == 0), len(self.place)]))
+    def spelled(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbols, their places and topics that spell the given tokens (by position); an end is an empty word."""
+        at = tokens - self.text[tokens]  # among the words alone
+        is_end = self.kind[tokens] == len(self.keys) - 1
+        start = np.where(is_end, 0, np.r_[self.words.start, 0][at])
+        end = np.where(is_end, 0, np.r_[self.words.end, 0][at])
+        return *spelled(self.words.data, start, end), np.repeat(self.topic[tokens], end - start + 1)
 
 
 def tokens_of(words: Words) -> Tokens:
-    hashes, where, index = np.unique(words.hash, return_index=True, return_inverse=True)
+    hashes, index = np.unique(words.hash, return_inverse=True)
     types, text = len(hashes) + 1, words.text_of()
     # a text's topic: its most frequent word (the smallest hash among equals), folded into a few values
     pairs, times = np.unique(text * types + index, return_counts=True)
@@ -80,17 +81,14 @@ def tokens_of(words: Words) -> Tokens:
     topic = np.zeros(words.texts, np.int64)
     topic[owner[first]] = hashes[pairs[best][first] % types] % np.uint64(TOPICS)
 
-    text = np.r_[text, np.arange(words.texts)]
-    index = np.r_[index, np.full(words.texts, types - 1)]
-    kinds, kind, times = np.unique(index * TOPICS + topic[text], return_inverse=True, return_counts=True)
-    word = kinds // TOPICS
-    start, end = np.r_[words.start[where], 0][word], np.r_[words.end[where], 0][word]
-    return Tokens(hashes, text, kind, word, kinds % TOPICS, times, *spelled(words.data, start, end))
+    kind = np.insert(index, words.bounds[1:], types - 1)
+    text = np.repeat(np.arange(words.texts), np.diff(words.bounds) + 1)
+    return Tokens(np.r_[hashes, END_KEY], kind, text, topic[text], words)
 
 
 def _learn(batches: Iterator[pa.RecordBatch], range_bits: int) -> Iterator[pa.RecordBatch]:
-    """Distinct word counts of each slice of training texts, then the task's bit model."""
-    mixer, learned = Mixer(), 0
+    """Distinct word counts of each slice of training texts, then the task's models of words and of their spelling."""
+    mixer, speller, learned, seen = WordMixer(), Mixer(), 0, np.zeros(0, np.uint64)
 
     def rows(kind: int, parts, keys, counts) -> pa.RecordBatch:
         columns = [[kind] * len(parts), parts, keys, counts]
@@ -99,20 +97,24 @@ def _learn(batches: Iterator[pa.RecordBatch], range_bits: int) -> Iterator[pa.Re
     for batch in batches:
         for words in words_of(batch.column(0), lower=True, slice_bytes=COUNTS_SLICE):
             found = tokens_of(words)
-            mixer.learn(found.symbols, found.place, found.each_symbol(found.topic), found.each_symbol(found.times.astype(float)))
-            learned += len(found.text)
-            keys = np.r_[found.hashes, END_KEY]
-            counts = np.bincount(found.word, found.times, len(keys)).astype(np.uint32)
-            order = np.argsort(keys)
-            keys, counts = keys[order], counts[order]
+            mixer.learn(found.keys[found.kind], found.topic, END_KEY)
+            # unknown words are spelled like words that were new once
+            somewhere = np.zeros(len(found.keys), np.int64)
+            somewhere[found.kind] = np.arange(len(found.kind))
+            new = ~np.isin(found.keys, seen, assume_unique=True)
+            speller.learn(*found.spelled(somewhere[new]))
+            seen = np.r_[seen, found.keys[new]]
+            learned += len(found.kind)
+            order = np.argsort(found.keys)
+            keys, counts = found.keys[order], np.bincount(found.kind, minlength=len(order)).astype(np.uint32)[order]
             parts, pieces = range_pieces(keys, range_bits)
             yield rows(VOCABULARY, parts, *([v[a:b].tobytes() for a, b in pieces] for v in (keys, counts)))
     if learned:
-        parts = [c.tobytes() for c in np.array_split(mixer.counts.astype(np.float64).ravel(), MODEL_PARTS)]
-        yield rows(BIT_COUNTS, range(MODEL_PARTS), [None] * MODEL_PARTS, parts)
-        weighted = np.r_[mixer.weights.ravel() * learned, learned]
-        yield rows(WEIGHTS, [0], [None], [weighted.tobytes()])
-        yield rows(REFINED, [0], [None], [mixer.refined.ravel().tobytes()])
+        for kind, numbers in ((WORD_COUNTS, mixer.counts), (BIT_COUNTS, speller.counts.astype(np.float64).ravel())):
+            yield rows(kind, range(MODEL_PARTS), [None] * MODEL_PARTS, [c.tobytes() for c in np.array_split(numbers, MODEL_PARTS)])
+        weighted = [np.r_[m.weights.ravel() * learned, learned].tobytes() for m in (mixer, speller)]
+        yield rows(WEIGHTS, [0, 1], [None] * 2, weighted)
+        yield rows(REFINED, [0], [None], [speller.refined.ravel().tobytes()])
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +127,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys.append(np.frombuffer(key, np.uint64))
                 counts.append(np.frombuffer(count, np.uint32))
             else:
-                now = np.frombuffer(count)
+                now = np.frombuffer(count, np.uint32 if kind == WORD_COUNTS else np.float64).astype(np.float64)
                 total = now if total is None else total + now
     if kind == VOCABULARY:
         found, where = np.unique(np.concatenate(keys), return_inverse=True)
@@ -163,8 +165,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     sizes = vocabulary.select("counts").mapInArrow(_size_of, "tokens long, types long, once long")
     tokens, types, once = (x or 0 for x in sizes.agg(F.sum("tokens"), F.sum("types"), F.sum("once")).first())
     unknown = (once + 1) / (tokens + 2)
-    scorer = _mixer(learned.filter(F.col("kind") != VOCABULARY)).scorer()
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+    mixer, speller = _models(learned.filter(F.col("kind") != VOCABULARY))
+    shared = docs.sparkSession.sparkContext.broadcast((mixer.scorer(), speller.scorer()))
 
     def whole(rows: pa.Table) -> Words:
         return next(words_of(rows["text"], lower=True, slice_bytes=1 << 62))
@@ -186,22 +188,24 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def finish(rows: pa.Table, found: pa.Table) -> pa.Table:
         words = whole(rows)
-        tokens_here = tokens_of(words)
-        keys = np.unique(np.r_[tokens_here.hashes, END_KEY])
-        counts = totals_of(found, MAX_COUNT).astype(float)
-        counts = counts[np.searchsorted(keys, np.r_[tokens_here.hashes, END_KEY])][tokens_here.word]
-        spelling = shared.value.log10(
-            tokens_here.symbols, tokens_here.place, tokens_here.each_symbol(tokens_here.topic), len(counts)
-        )
-        known = COUNTED * (counts + 1) / (tokens + types + 1) + (1 - COUNTED) * 10**spelling
-        by_kind = {
-            "n_known": counts > 0,
-            "base_score": np.log10((counts + 1) / (tokens + types + 1)),
-            "score": np.log10(np.where(counts > 0, (1 - unknown) * known, unknown)),
-        }
+        here = tokens_of(words)
+        order = np.argsort(here.keys)
+        counts = np.zeros(len(order))
+        counts[order] = totals_of(found, MAX_COUNT)
+        counts = counts[here.kind]
+        known = counts > 0
+        mixer, speller = shared.value
+        hashes = here.keys[here.kind]
+        # the chance of the word's code, shared by all words of this code as they occur in training
+        score = np.log10(1 - unknown) + mixer.log10(hashes, here.topic, END_KEY)
+        score[known] += np.log10(counts[known] / mixer.same_code[code_of(hashes[known])])
+        new = np.flatnonzero(~known)
+        _, where, which = np.unique(here.kind[new] * TOPICS + here.topic[new], return_index=True, return_inverse=True)
+        score[new] = np.log10(unknown) + speller.log10(*here.spelled(new[where]), len(where))[which]
+        by_token = {"n_known": known, "base_score": np.log10((counts + 1) / (tokens + types + 1)), "score": score}
         out = {"doc_id": rows["doc_id"], "n_tokens": np.diff(words.bounds) + 1}
-        for name, value in by_kind.items():
-            out[name] = np.bincount(tokens_here.text, value[tokens_here.kind], words.texts)
+        for name, value in by_token.items():
+            out[name] = np.bincount(here.text, value, words.texts)
         out["n_known"] = out["n_known"].astype(np.int64)
         out["score"] -= np.log10(TOPICS)  # for naming the topic
         size = np.array([len(t.as_buffer()) if t.is_valid else 0 for t in rows["text"]])
@@ -214,17 +218,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     return parts.with_answers(answered, finish, _SCORES).withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
-def _mixer(learned: DataFrame) -> Mixer:
-    """The merged bit model; its size does not depend on the corpus."""
-    mixer = Mixer()
+def _models(learned: DataFrame) -> tuple[WordMixer, Mixer]:
+    """The merged models of words and of their spelling; their size does not depend on the corpus."""
+    mixer, speller = WordMixer(), Mixer()
     found = {(r["kind"], r["part"]): np.frombuffer(r["counts"]) for r in learned.collect()}
     if found:
-        counts = np.concatenate([found[BIT_COUNTS, part] for part in range(MODEL_PARTS)])
-        mixer.counts = counts.reshape(mixer.counts.shape)
-        weights = found[WEIGHTS, 0]
-        mixer.weights = (weights[:-1] / weights[-1]).reshape(mixer.weights.shape)
-        mixer.refined = found[REFINED, 0].reshape(mixer.refined.shape)
-    return mixer
+        for part, (model, kind) in enumerate(((mixer, WORD_COUNTS), (speller, BIT_COUNTS))):
+            model.counts = np.concatenate([found[kind, p] for p in range(MODEL_PARTS)]).reshape(model.counts.shape)
+            weights = found[WEIGHTS, part]
+            model.weights = (weights[:-1] / weights[-1]).reshape(model.weights.shape)
+        speller.refined = found[REFINED, 0].reshape(speller.refined.shape)
+    return mixer, speller
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

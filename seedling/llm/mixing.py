@@ -44,29 +44,29 @@ class Mixer:
     weights: np.ndarray = field(default_factory=lambda: _first_weights())
     refined: np.ndarray = field(default_factory=lambda: np.zeros((NODES, BINS, 2)))
 
-    def learn(self, symbols: np.ndarray, place: np.ndarray, topic: np.ndarray, times: np.ndarray) -> None:
-        """Predict words, seen ``times``, from what was learned before; adjust the weights; then count the words.
+    def learn(self, symbols: np.ndarray, place: np.ndarray, topic: np.ndarray) -> None:
+        """Predict words from what was learned before; adjust the weights; then count the words.
 
         All arrays have one entry per symbol of the words.
         """
         if self.counts.any():
             before = self.scorer()
-            for slots, node, bit, seen in _bits(symbols, place, topic, times):
+            for slots, node, bit, _ in _bits(symbols, place, topic, place):
                 gate, votes, total = before.mixed(slots)
                 chance = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-                missed = seen * (bit - chance)
+                missed = bit - chance
                 for k, vote in enumerate(votes):
                     slope = np.bincount(gate, missed * vote, GATES)
-                    bend = np.bincount(gate, seen * vote * vote, GATES) / 4  # at most
+                    bend = np.bincount(gate, vote * vote, GATES) / 4  # at most
                     before.weights[:, k] += LEARNING_RATE * slope / (bend + 100)
                 cell = node * BINS + _bin(total)
-                self.refined[..., 0] += np.bincount(cell, seen * bit, NODES * BINS).reshape(NODES, BINS)
-                self.refined[..., 1] += np.bincount(cell, seen, NODES * BINS).reshape(NODES, BINS)
+                self.refined[..., 0] += np.bincount(cell, bit, NODES * BINS).reshape(NODES, BINS)
+                self.refined[..., 1] += np.bincount(cell, minlength=NODES * BINS).reshape(NODES, BINS)
             self.weights = before.weights.astype(float)
-        for slots, _, bit, seen in _bits(symbols, place, topic, times, COUNTED_AT_ONCE):
-            for k, order in enumerate(ORDERS):
+        for slots, _, bit, _ in _bits(symbols, place, topic, place, COUNTED_AT_ONCE):
+            for k in range(len(ORDERS)):
                 first, last = _FIRST_SLOT[k : k + 2]
-                found = np.bincount((slots[k] - first) * 2 + bit, _weight(order, seen), 2 * (last - first))
+                found = np.bincount((slots[k] - first) * 2 + bit, minlength=2 * (last - first))
                 self.counts[first:last] += found.reshape(-1, 2)
 
     def scorer(self) -> Scorer:
@@ -115,11 +115,6 @@ def _first_weights() -> np.ndarray:
     return np.hstack([np.repeat((1 - trust) * 0.4, len(ORDERS) - 1, axis=1), 0.2 + 0.8 * trust])
 
 
-def _weight(order: int, seen: np.ndarray) -> np.ndarray:
-    """Short contexts count distinct words, so that a few frequent words do not speak for all others."""
-    return seen if order == ORDERS[-1] else np.minimum(seen, 1)
-
-
 def _gate(seen: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(1 + seen) / 2, GATES - 1).astype(np.int64)
 

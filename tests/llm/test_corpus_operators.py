@@ -222,3 +222,22 @@ def test_classifiers_on_unseen_texts(spark, docs, none):
     nothing = known.filter("false")
     assert {r["score"] for r in quality.quality_scores(docs, nothing).collect()} == {0.5}
     assert {r["toxic_score"] for r in toxicity.toxicity_scores(docs, nothing, ["toxic"]).collect()} == {0.0}
+
+
+def test_language_model_hears_word_order_and_spelling(spark):
+    pick = random.Random(4)
+    chain = {f"w{i}": [f"w{(i * 7 + j) % 40}" for j in (1, 3)] for i in range(40)}
+
+    def text():
+        words = [f"w{pick.randrange(40)}"]
+        while len(words) < 200:
+            words.append(pick.choice(chain[words[-1]]))
+        return words
+
+    rows = [(i, " ".join(text()), True) for i in range(300)]
+    ordered = text()
+    rows += [(1000, " ".join(ordered), False), (1001, " ".join(pick.sample(ordered, len(ordered))), False)]
+    rows += [(1002, "w99", False), (1003, "zqxjkvbzzqxjkvbz", False)]
+    found = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+    assert found[1000] > found[1001] + 50  # the same words, shuffled
+    assert found[1002] > found[1003] + 5  # both are unknown, but one is spelled like the known words
