@@ -34,7 +34,8 @@ from seedling.sources.tables import read_table
 
 #: The token after the last word of every text. Hashes of words are mixed differently.
 END_KEY = np.uint64(0x7C3A_51B6_90D2_EF48)
-COUNTS_SLICE = 8 << 20
+#: Texts are learned in slices, each predicted from those before it: a small one first, then larger ones.
+FIRST_SLICE, COUNTS_SLICE = 1 << 16, 8 << 20
 MODEL_PARTS = 16
 TOPICS = 32
 MAX_COUNT = (1 << 32) - 1
@@ -86,6 +87,16 @@ def tokens_of(words: Words) -> Tokens:
     return Tokens(np.r_[hashes, END_KEY], kind, text, topic[text], words)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    size = FIRST_SLICE
+    for batch in batches:
+        texts = batch.column(0)
+        while len(texts):
+            words = next(words_of(texts, lower=True, slice_bytes=size))
+            yield words
+            texts, size = texts.slice(words.texts), min(4 * size, COUNTS_SLICE)
+
+
 def _learn(batches: Iterator[pa.RecordBatch], range_bits: int) -> Iterator[pa.RecordBatch]:
     """Distinct word counts of each slice of training texts, then the task's models of words and of their spelling."""
     mixer, speller, learned, seen = WordMixer(), Mixer(), 0, np.zeros(0, np.uint64)
@@ -94,21 +105,20 @@ def _learn(batches: Iterator[pa.RecordBatch], range_bits: int) -> Iterator[pa.Re
         columns = [[kind] * len(parts), parts, keys, counts]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _LEARNED.types, strict=True)], schema=_LEARNED)
 
-    for batch in batches:
-        for words in words_of(batch.column(0), lower=True, slice_bytes=COUNTS_SLICE):
-            found = tokens_of(words)
-            mixer.learn(found.keys[found.kind], found.topic, END_KEY)
-            # unknown words are spelled like words that were new once
-            somewhere = np.zeros(len(found.keys), np.int64)
-            somewhere[found.kind] = np.arange(len(found.kind))
-            new = ~np.isin(found.keys, seen, assume_unique=True)
-            speller.learn(*found.spelled(somewhere[new]))
-            seen = np.r_[seen, found.keys[new]]
-            learned += len(found.kind)
-            order = np.argsort(found.keys)
-            keys, counts = found.keys[order], np.bincount(found.kind, minlength=len(order)).astype(np.uint32)[order]
-            parts, pieces = range_pieces(keys, range_bits)
-            yield rows(VOCABULARY, parts, *([v[a:b].tobytes() for a, b in pieces] for v in (keys, counts)))
+    for words in _slices(batches):
+        found = tokens_of(words)
+        mixer.learn(found.keys[found.kind], found.topic, END_KEY)
+        # unknown words are spelled like words that were new once
+        somewhere = np.zeros(len(found.keys), np.int64)
+        somewhere[found.kind] = np.arange(len(found.kind))
+        new = ~np.isin(found.keys, seen, assume_unique=True)
+        speller.learn(*found.spelled(somewhere[new]))
+        seen = np.r_[seen, found.keys[new]]
+        learned += len(found.kind)
+        order = np.argsort(found.keys)
+        keys, counts = found.keys[order], np.bincount(found.kind, minlength=len(order)).astype(np.uint32)[order]
+        parts, pieces = range_pieces(keys, range_bits)
+        yield rows(VOCABULARY, parts, *([v[a:b].tobytes() for a, b in pieces] for v in (keys, counts)))
     if learned:
         for kind, numbers in ((WORD_COUNTS, mixer.counts), (BIT_COUNTS, speller.counts.astype(np.float64).ravel())):
             yield rows(kind, range(MODEL_PARTS), [None] * MODEL_PARTS, [c.tobytes() for c in np.array_split(numbers, MODEL_PARTS)])

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,12 +17,14 @@ from seedling.llm import (
     byte_pairs,
     decontamination,
     language_model,
+    mixing,
     near_duplicates,
     nearest_vectors,
     quality,
     repeated_windows,
     toxicity,
     web_archive,
+    word_mixing,
 )
 from seedling.llm.components import components
 
@@ -241,3 +244,12 @@ def test_language_model_hears_word_order_and_spelling(spark):
     found = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
     assert found[1000] > found[1001] + 50  # the same words, shuffled
     assert found[1002] > found[1003] + 5  # both are unknown, but one is spelled like the known words
+
+
+def test_language_model_trains_its_weights_on_a_small_task():
+    pick = random.Random(6)
+    texts = [" ".join(f"w{pick.randrange(50_000)}" for _ in range(300)) for _ in range(200)]
+    rows = [r for b in language_model._learn(iter([pa.RecordBatch.from_pydict({"text": texts})]), 0) for r in b.to_pylist()]
+    weights = {r["part"]: np.frombuffer(r["counts"]) for r in rows if r["kind"] == language_model.WEIGHTS}
+    for part, untrained in enumerate((word_mixing.WordMixer(), mixing.Mixer())):
+        assert not np.allclose(weights[part][:-1] / weights[part][-1], untrained.weights.ravel())
