@@ -3,8 +3,8 @@
 Each tree halves space again and again along random directions. All trees are fitted on a
 bounded sample, but every vector is put into one leaf of each. A query searches all trees
 through one shared priority queue: the branch whose boundaries it violates least comes
-next, whichever tree it is in, until a set share of all leaves is open. The vectors in open
-leaves are then ranked by their exact inner product with the query.
+next, whichever tree it is in, until a set share of all leaves is open and they are sure to
+hold as many vectors as are wanted. The vectors in open leaves are then ranked by their exact inner product with the query.
 """
 
 from __future__ import annotations
@@ -73,18 +73,23 @@ class Forest:
                 node[:] = 2 * node + 1 + (along >= self.cuts[tree, node])
         return out
 
-    def search(self, queries: np.ndarray, share: float) -> Iterator[list[tuple[int, int]]]:
-        """The (tree, leaf) pairs that each query opens, best first."""
+    def search(self, queries: np.ndarray, share: float, held: dict[tuple[int, int], int], least: int) -> Iterator[list[tuple[int, int]]]:
+        """The (tree, leaf) pairs that each query opens, best first.
+
+        ``held`` says how many vectors each leaf holds; those of one tree must come to ``least``, or all leaves are opened.
+        """
         trees, inner = self.cuts.shape
         budget = int(np.ceil(share * trees * (inner + 1)))
         points = np.hstack([queries, np.zeros((len(queries), 1))])
         for beyond in np.einsum("qd,tnd->qtn", points, self.directions) - self.cuts:
             beyond = beyond.tolist()
             queue, found = [(0.0, tree, 0) for tree in range(trees)], []
-            while queue and len(found) < budget:
+            reached = [0] * trees
+            while queue and (len(found) < budget or max(reached) < least):
                 violation, tree, node = heapq.heappop(queue)
                 if node >= inner:
                     found.append((tree, node))
+                    reached[tree] += held.get((tree, node), 0)
                     continue
                 past = beyond[tree][node]
                 heapq.heappush(queue, (max(violation, past), tree, 2 * node + 1))
@@ -159,7 +164,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, share: float
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # a query is repeated for each leaf that it opens, so few are taken at once
         for batch in (b.slice(low, QUERIES_AT_ONCE) for b in batches for low in range(0, b.num_rows, QUERIES_AT_ONCE)):
-            found = list(forest.value.search(_matrix(batch.column("vector")), share))
+            found = list(forest.value.search(_matrix(batch.column("vector")), share, held, k + 1))
             pairs = np.array([p for f in found for p in f], np.int64).reshape(-1, 2)
             at = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
             columns = [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), *(c.take(at) for c in batch.columns)]
@@ -167,6 +172,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, share: float
 
     schema = "tree long, leaf long, vec_id long, vector array<double>"
     index = usable.mapInArrow(placed, schema)
+    # a vec_id with several vectors counts in one leaf of each tree; k + 1 of them are k besides the query
+    once = index.groupBy("tree", "vec_id").agg(F.min("leaf").alias("leaf")).groupBy("tree", "leaf").count()
+    held = {(row["tree"], row["leaf"]): row["count"] for row in once.collect()}
     # a leaf with many vectors, such as copies of one, is ranked in several groups
     sizes = index.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("groups"))
     index = index.join(sizes, ["tree", "leaf"]).withColumn("group", F.pmod(F.xxhash64("vec_id"), "groups")).drop("groups")

@@ -253,3 +253,10 @@ def test_language_model_trains_its_weights_on_a_small_task():
     weights = {r["part"]: np.frombuffer(r["counts"]) for r in rows if r["kind"] == language_model.WEIGHTS}
     for part, untrained in enumerate((word_mixing.WordMixer(), mixing.Mixer())):
         assert not np.allclose(weights[part][:-1] / weights[part][-1], untrained.weights.ravel())
+
+
+def test_nearest_vectors_of_a_small_table(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(8).normal(size=(10, 16)))]
+    vectors = spark.createDataFrame([*rows, (3, rows[4][1])], "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest_vectors(vectors, vectors, 20).collect()
+    assert sorted((r["query_id"], r["vec_id"]) for r in found) == [(q, v) for q in range(10) for v in range(10) if q != v]
