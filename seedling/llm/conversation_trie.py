@@ -209,10 +209,11 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         "turn", role.alias("role"), F.md5(F.concat(F.length(role).cast("string"), F.lit(":"), role, text)).alias("hash"),
         F.regexp_count(text, F.lit(WORD)).alias("words"),
     )
-    by_id = turns.filter("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("said"))
+    rows = turns.select("conv_id", said.alias("said"))
     if conversations is not None:
-        by_id = conversations.select("conv_id").filter("conv_id is not null").distinct().join(by_id, "conv_id", "full")
-    by_id = by_id.withColumn("said", F.coalesce("said", F.array()))
+        rows = rows.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
+    # nulls are not collected, so a conversation without turns gets an empty list
+    by_id = rows.filter("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("said"))
     paths = by_id.select("conv_id", F.unhex(F.array_join("said.hash", "")).alias("path"), F.col("said.words").alias("words"))
     paths = paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
     place = F.monotonically_increasing_id()  # the number of the task, then 33 bits that count its rows
