@@ -201,7 +201,7 @@ def test_boilerplate_lines(spark):
     found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in boilerplate.remove_boilerplate(docs).collect()}
     assert all(found[i] == (f"{own} {i}\n", 4, 2) for i in range(8))
     assert found[20] == (f"{own}\nlocal line\nlocal line", 3, 0)  # seven sites are too few
-    assert found[60] == ("shared line", 1, 0)  # nothing else would be left
+    assert found[60] == ("", 1, 1)  # however little is left
     assert (found[61], found[62]) == ((None, 0, 0), ("", 1, 0))
     assert boilerplate.remove_boilerplate(docs.filter("false")).count() == 0
 
