@@ -33,8 +33,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def benchmark_words(text: Column) -> Column:
     """Runs of letters and digits, A to Z lower-cased; other characters outside ASCII count as letters."""
-    # lower() is much faster, and the same unless the text has capitals outside ASCII
-    lower = F.when(text.rlike(r"[\P{ASCII}&&[\p{Lu}\p{Lt}]]"), F.translate(text, _UPPER, _LOWER)).otherwise(F.lower(text))
+    lower = F.translate(text, _UPPER, _LOWER)  # lower() would change other letters too
     return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
