@@ -141,7 +141,9 @@ def isotonic(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
         while len(levels) > 1 and (levels[-1][1] == 0 or levels[-2][1] == 0 or levels[-2][0] / levels[-2][1] >= levels[-1][0] / levels[-1][1]):
             hit, n, bins = levels.pop()
             levels[-1] = [levels[-1][0] + hit, levels[-1][1] + n, levels[-1][2] + bins]
-    return np.concatenate([np.full(int(bins), (hit + 0.5) / (n + 1)) for hit, n, bins in levels])
+    # no score is certain, and drawing all levels to the middle alike keeps their order
+    caution = 1 / (rows.sum() + 1)
+    return np.concatenate([np.full(int(bins), (1 - caution) * hit / max(n, 1) + caution / 2) for hit, n, bins in levels])
 
 
 def fit(labelled: DataFrame) -> KernelRidge | None:
