@@ -143,10 +143,10 @@ def ask_rows(
 def answers(asked: DataFrame, most: int, short: bool = False) -> DataFrame:
     """The total count of each asked key over all blocks, at most ``most``, in the order asked.
 
-    Totals are bytes if ``most`` is under 256, else 32-bit integers.
+    Totals are bytes, or integers of 32 or 64 bits, as ``most`` needs.
     """
     key_type = np.uint32 if short else np.uint64
-    total_type = np.uint8 if most < 256 else np.uint32
+    total_type = np.min_scalar_type(most)
 
     def of_range(rows: pa.Table) -> pa.Table:
         sent = [np.frombuffer(k.as_py(), key_type) for k in rows["keys"]]
@@ -184,10 +184,9 @@ def answers(asked: DataFrame, most: int, short: bool = False) -> DataFrame:
 
 def totals_of(found: pa.Table, most: int, kind: int = 0) -> np.ndarray:
     """A block's answers as one array, aligned with the sorted keys it asked for."""
-    total_type = np.uint8 if most < 256 else np.uint32
     rows = [
         (r.as_py(), t.as_py())
         for r, k, t in zip(found["range"], found["kind"], found["totals"], strict=True)
         if k.as_py() == kind
     ]
-    return np.frombuffer(b"".join(t for _, t in sorted(rows)), total_type)
+    return np.frombuffer(b"".join(t for _, t in sorted(rows)), np.min_scalar_type(most))

@@ -38,7 +38,8 @@ END_KEY = np.uint64(0x7C3A_51B6_90D2_EF48)
 FIRST_SLICE, COUNTS_SLICE = 1 << 16, 8 << 20
 MODEL_PARTS = 16
 TOPICS = 32
-MAX_COUNT = (1 << 32) - 1
+#: Counts are added up as doubles, which are exact up to here.
+MAX_COUNT = 1 << 53
 
 _LEARNED = pa.schema([("kind", pa.int32()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 _LEARNED_SQL = "kind int, part long, keys binary, counts binary"
@@ -193,7 +194,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for sent in asked["keys"]:
             sent = np.frombuffer(sent.as_py(), np.uint64)
             at = np.minimum(np.searchsorted(keys[:-1], sent), len(keys) - 1)
-            found.append(np.where(keys[at] == sent, np.minimum(counts[at], MAX_COUNT), 0).astype(np.uint32).tobytes())
+            found.append(np.where(keys[at] == sent, counts[at], 0).astype(np.min_scalar_type(MAX_COUNT)).tobytes())
         return pa.table({"block": asked["block"], "range": asked["range"], "kind": asked["kind"], "totals": pa.array(found, pa.binary())})
 
     def finish(rows: pa.Table, found: pa.Table) -> pa.Table:
