@@ -26,15 +26,25 @@ from seedling.llm.quality import held_out, quality_scores
 from seedling.sources.tables import read_table
 
 
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each distinct pair of doc_id and text: ids may repeat or be null."""
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` whose doc_id is not among the ``rejected``; documents without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
+    """The numbered ``docs`` whose number is not among the doc_ids of ``rejected``."""
+    return docs.join(rejected.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    labels = read_table(spark, folder, "labels").filter(~held_out())
-    return _without(docs, quality_scores(docs, labels).filter("predicted = 0"))
+    docs = _numbered(docs)
+    labels = read_table(spark, folder, "labels").filter(~held_out()).join(docs.select("doc_id", ROW), "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
+    scores = quality_scores(docs.select(F.col(ROW).alias("doc_id"), "text"), labels)
+    return _without(docs, scores.filter("predicted = 0"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,13 +56,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group."""
-    return _without(docs, near_duplicate_components(docs).filter("doc_id <> component_id"))
+    """One document of each near-duplicate group; of rows with the same doc_id and text, any one."""
+    docs = _numbered(docs)
+    others = near_duplicate_components(docs.select(F.col(ROW).alias("doc_id"), "text")).filter("doc_id <> component_id")
+    repeated = docs.groupBy(ROW).count().filter("count > 1").select(ROW)
+    once = docs.join(repeated, ROW, "left_anti").unionByName(docs.join(repeated, ROW, "left_semi").dropDuplicates([ROW]))
+    return _without(once, others)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return _without(docs, benchmark_hits(docs, read_table(spark, folder, "benchmark")).filter(F.size("hits") > 0))
+    docs = _numbered(docs)
+    hits = benchmark_hits(docs.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return _without(docs, hits.filter(F.size("hits") > 0))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
