@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from seedling.session import run_folder
 
-BLOCK_BYTES = 4 << 20
-RANGE_BYTES = 16 << 20
+BLOCK_BYTES = 2 << 20
+RANGE_BYTES = 8 << 20
 
 ASK_SCHEMA = "range long, block long, kind int, keys binary, checks binary, counts binary"
 ANSWER_SCHEMA = "block long, range long, kind int, totals binary"
