@@ -186,43 +186,53 @@ class Encoder:
         return [t for t in tokens if t >= 0]
 
 
+def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    encoder = vocabulary.encoder
+    for batch in batches:
+        texts, ids, low = [t or "" for t in batch.column("text").to_pylist()], [], 0
+        while low < len(texts):
+            high, size = low, 0
+            while high < len(texts) and (high == low or size < SLICE_CHARS):
+                size += len(texts[high])
+                high += 1
+            ids += encoder.encode(texts[low:high])
+            low = high
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    token = vocabulary.tokens.__getitem__
+    for batch in batches:
+        texts = [
+            b"".join(map(token, np.frombuffer(ids.as_buffer(), "<u4").tolist())).decode("utf-8", "replace")
+            for ids in batch.column("ids")
+        ]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "decoded"])
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian 32-bit token ids) of every row of ``docs`` (doc_id, text).
 
     Special tokens in a text become their own ids. Null texts count as empty and have no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value.encoder
-        for batch in batches:
-            texts, ids, low = [t or "" for t in batch.column("text").to_pylist()], [], 0
-            while low < len(texts):
-                high, size = low, 0
-                while high < len(texts) and (high == low or size < SLICE_CHARS):
-                    size += len(texts[high])
-                    high += 1
-                ids += encoder.encode(texts[low:high])
-                low = high
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda rows: _encode(rows, shared.value), "doc_id long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The rows of ``encoded`` (doc_id, ids) with the ``decoded`` text; broken characters become U+FFFD."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    return encoded.select("doc_id", "ids").mapInArrow(lambda rows: _decode(rows, shared.value), "doc_id long, ids binary, decoded string")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts``, then ``decode_ids``, in one pass: a task needs one Python process and one copy of the vocabulary."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.tokens.__getitem__
-        for batch in batches:
-            texts = [
-                b"".join(map(token, np.frombuffer(ids.as_buffer(), "<u4").tolist())).decode("utf-8", "replace")
-                for ids in batch.column("ids")
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "decoded"])
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode(_encode(batches, shared.value), shared.value)
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded string")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(both, "doc_id long, ids binary, decoded string")
 
 
 def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -231,7 +241,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | Non
     ``tokenizers`` is the folder of vocabulary files (default: the environment's TOKENIZER_DIR).
     """
     vocabulary = Vocabulary.read(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    decoded = decode_ids(encode_texts(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    decoded = round_trip(read_table(spark, folder, "documents"), vocabulary)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
