@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedling.llm.boilerplate import remove_boilerplate
-from seedling.llm.byte_pairs import Vocabulary, decode_ids, encode_texts
+from seedling.llm.byte_pairs import Vocabulary, round_trip
 from seedling.llm.decontamination import benchmark_hits
 from seedling.llm.exchange import stored
 from seedling.llm.near_duplicates import near_duplicate_components
@@ -74,7 +74,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, token ``ids`` (little-endian, 32 bits each) and the digest of the text they decode to."""
     vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    decoded = round_trip(docs, vocabulary)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
