@@ -10,6 +10,8 @@ counts are built in two levels:
 2. each distinct score gets an ordered bucket from approximate quantile cut
    points of its group; bucket totals (at most ``groups x buckets`` rows) give
    running offsets, and only the rows inside one bucket are ordered together.
+   Rows are dealt to tasks by group and bucket before that, whatever way the
+   joins before took.
 
 The result is exact: buckets only decide which task orders which scores.
 """
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from seedling.operators.joins import join_by
 
 DEFAULT_BUCKETS = 256
+# Rows of one group meet its cut points in this many places.
+SALTS = 16
 
 
 def cumulative_before(
@@ -30,15 +34,19 @@ def cumulative_before(
     """Adds ``<c>_before``: the sum of ``c`` over rows of the same group with a smaller ``order_col``.
 
     ``order_col`` must be distinct within a group (aggregate first). Cut points are a few
-    kilobytes a group: adaptive execution broadcasts them when their measured size is small,
-    and otherwise splits the partitions of large groups.
+    kilobytes a group and are repeated a few times, so that no join gathers a large group in one task.
     """
     fractions = [i / buckets for i in range(1, buckets)]
     grouped = df.groupBy(*by) if by else df.groupBy()
     cuts = grouped.agg(
         F.percentile_approx(F.col(order_col), F.array(*[F.lit(f) for f in fractions]), F.lit(10_000)).alias("_cuts")
     )
-    with_cuts = join_by(df, cuts, by)
+    if by:
+        cuts = cuts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salted = df.withColumn("_salt", F.pmod(F.xxhash64(order_col), F.lit(SALTS)).cast("int"))
+        with_cuts = join_by(salted, cuts, [*by, "_salt"]).drop("_salt")
+    else:
+        with_cuts = df.crossJoin(F.broadcast(cuts))
     bucketed = with_cuts.withColumn(
         "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(order_col)))
     ).drop("_cuts")
@@ -48,7 +56,7 @@ def cumulative_before(
         *by, "_bucket", *[F.coalesce(F.sum(c).over(earlier_buckets), F.lit(0)).alias(f"_off_{c}") for c in sums]
     )
     earlier_rows = Window.partitionBy(*by, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = join_by(bucketed, offsets, [*by, "_bucket"])
+    out = join_by(bucketed, offsets, [*by, "_bucket"]).repartition(*by, "_bucket")
     for c in sums:
         out = out.withColumn(
             f"{c}_before", F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(earlier_rows), F.lit(0))

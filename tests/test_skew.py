@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from seedling.operators import joins, windows
+from seedling.operators import joins, ranking, windows
 from seedling.plans import activity
 from seedling.sources.tables import read_table
 
@@ -27,3 +27,24 @@ def test_salts_split_a_hot_key(spark):
     joined = joins.split_hot_join(events, dim, "k", rows_per_task=10, spread_by=["item"])
     assert joined.count() == 41
     assert joined.groupBy("k").agg(F.count_distinct("item").alias("n")).orderBy("k").collect()[0]["n"] == 40
+
+
+def test_a_large_group_is_ranked_in_many_tasks(spark):
+    """One of two labels holds nearly all rows; whether cut points are broadcast is decided while the job runs."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.shuffle.partitions": "20"}
+    rows = spark.range(20_000).select((F.col("id") % 50 == 0).cast("int").alias("label"), (F.col("id") * 7919 % 20_011).alias("h"), F.lit(1).alias("one"))
+    before = {k: spark.conf.get(k) for k in settings}
+    for threshold in ("10MB", "-1"):
+        try:
+            for k, v in settings.items():
+                spark.conf.set(k, v)
+            spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", threshold)
+            ranked = ranking.cumulative_before(rows, ["label"], "h", ["one"])
+            in_task = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+            wrong = ranked.groupBy("label").agg(F.max("one_before").alias("last"), F.count_distinct("one_before").alias("n")).filter("last + 1 <> n")
+            assert max(in_task) < 4_000 and wrong.count() == 0
+        finally:
+            spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+            for k, v in before.items():
+                spark.conf.set(k, v)
