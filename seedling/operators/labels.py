@@ -10,6 +10,8 @@ distinct values do not fit one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +65,21 @@ def approx_top_quantile(df: DataFrame, col: str, q: float = 0.8, rank_error: flo
         F.first("rows").alias("rows"),
     )
     return counted
+
+
+def mature_outcomes(repos: DataFrame, outcomes: DataFrame, as_of: dt.date, min_age: int = 395) -> DataFrame:
+    """Repositories at least ``min_age`` days old on ``as_of``, with the outcome that may label them.
+
+    An observation counts when it has stars, falls on or before ``as_of`` and was made when the
+    repository was ``min_age`` days old: earlier stars are unfinished growth. The latest one gives
+    ``observed_at`` and ``stars``, both null when there is none. ``repos`` has one row per
+    repository. Ages are whole days between UTC dates.
+    """
+    day = lambda c: F.floor(F.unix_seconds(c) / 86400)
+    last_day = F.lit((as_of - dt.date(1970, 1, 1)).days)
+    old = repos.select("repo_id", "full_name", "created_at", (last_day - day("created_at")).cast("int").alias("age_days"))
+    old = old.filter(F.col("age_days") >= min_age)
+    observed = outcomes.filter(F.col("stars").isNotNull() & (day("observed_at") <= last_day)).select("repo_id", "observed_at", "stars")
+    usable = observed.join(old.select("repo_id", "created_at"), "repo_id").filter(day("observed_at") - day("created_at") >= min_age)
+    latest = usable.groupBy("repo_id").agg(F.max(F.struct("observed_at", "stars")).alias("latest"))
+    return old.join(latest, "repo_id", "left").select(*old.columns, "latest.observed_at", "latest.stars")

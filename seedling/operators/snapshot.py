@@ -18,6 +18,10 @@ from seedling.session import materialise
 # The ids of a cohort of up to this many repositories (some megabytes) are broadcast to narrow the logs.
 BROADCAST_COHORT = 1_000_000
 
+# What a collection asks for about each repository, in order, and the parts that may be absent (404).
+PARTS = ["commits", "issues", "readme", "owner"]
+OPTIONAL_PARTS = ["readme", "owner"]
+
 SNAPSHOT_COLUMNS = [
     "full_name", "repo_id", "language", "created_at", "window_since", "window_until",
     "commits_30d", "issues_30d", "prs_30d", "contributors_30d",
@@ -112,3 +116,54 @@ def collection_report(snapshots: DataFrame) -> DataFrame:
         F.struct(F.lit("language").alias("dimension"), unknown("language").alias("value")),
     ))
     return snapshots.select(pairs.alias("p")).groupBy("p.dimension", "p.value").agg(F.count(F.lit(1)).alias("records"))
+
+
+def judged_picks(picks: DataFrame, fetches: DataFrame, repos: DataFrame) -> DataFrame:
+    """Every pick with ``full_name``, and the ``reason`` and ``status`` of its rejection (null when it can be assembled).
+
+    A part of a repository is obtained when any request for it succeeded, or found that an optional
+    part does not exist. A pick is rejected as ``unlisted`` when ``repos`` (one row per repository)
+    lacks it, else for the first part that was not obtained; ``status`` is then the answer to that
+    part's latest request. Requests delivered twice change nothing. The request log is reduced to
+    one row per pick before it meets the picks.
+    """
+    got = (F.col("status") == 200) | ((F.col("status") == 404) & F.col("part").isin(OPTIONAL_PARTS))
+    asked = fetches.filter(F.col("part").isin(PARTS))
+    of_part = lambda part, value: F.when(F.col("part") == part, value)
+    last = F.struct("fetched_at", "fetch_id", "status")
+    parts = asked.groupBy("pick_id").agg(
+        *[F.max(of_part(p, F.coalesce(got, F.lit(False)))).alias(f"_got_{p}") for p in PARTS],
+        *[F.max(of_part(p, last)).alias(f"_last_{p}") for p in PARTS],
+    )
+    listed = repos.select("repo_id", "full_name", F.lit(True).alias("_listed"))
+    missing = F.array_compact(F.array(*[
+        F.when(~F.coalesce(f"_got_{p}", F.lit(False)), F.struct(F.lit(p).alias("reason"), F.col(f"_last_{p}.status").alias("status")))
+        for p in PARTS
+    ]))
+    unlisted = F.struct(F.lit("unlisted").alias("reason"), F.lit(None).cast("int").alias("status"))
+    verdict = F.when(F.col("_listed").isNull(), unlisted).otherwise(F.get(missing, F.lit(0)))
+    judged = picks.join(listed, "repo_id", "left").join(parts, "pick_id", "left").withColumn("_verdict", verdict)
+    return judged.select(*picks.columns, "full_name", "_verdict.reason", "_verdict.status")
+
+
+def reject_report(judged: DataFrame) -> DataFrame:
+    """``section, item, full_name, reason, status, records`` of a collection.
+
+    One row for each rejected pick; the assembled picks per batch, policy and language, null and empty
+    as ``unknown``; and both totals.
+    """
+    nothing = {"full_name": "string", "reason": "string", "status": "int"}
+    rejected, appended = F.col("reason").isNotNull(), F.col("reason").isNull()
+    rows = judged.filter(rejected).select(
+        F.lit("rejected").alias("section"), F.col("pick_id").cast("string").alias("item"), *nothing, F.lit(1).cast("bigint").alias("records")
+    )
+    known = lambda c: F.when(F.col(c) != "", F.col(c)).otherwise(F.lit("unknown"))
+    groups = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("section"), known(c).alias("item"))
+        for name, c in (("batch", "batch"), ("policy", "sampling_policy"), ("language", "query_language"))
+    ]))
+    counts = judged.filter(appended).select(groups.alias("g")).groupBy("g.section", "g.item").agg(F.count("*").alias("records"))
+    totals = judged.agg(F.count_if(appended).alias("appended"), F.count_if(rejected).alias("rejected"))
+    totals = totals.unpivot([], ["appended", "rejected"], "item", "records").select(F.lit("total").alias("section"), "item", "records")
+    blank = [F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()]
+    return rows.unionByName(counts.unionByName(totals).select("section", "item", *blank, "records"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedling.operators import cohort, snapshot
+from seedling.operators import cohort, labels, snapshot
 from seedling.plans.activity import entities
 from seedling.session import materialise, run_folder
 from seedling.sources import snapshots
@@ -57,6 +57,17 @@ def cohort_age_window(
     )
 
 
+def label_maturity(spark: SparkSession, base: str, as_of: dt.date = dt.date(2026, 5, 30), min_age: int = 395) -> DataFrame:
+    """Repositories old enough for their later stars to count as a label, with the observation that gives it."""
+    return labels.mature_outcomes(entities(spark, base), read_table(spark, base, "outcomes"), as_of, min_age)
+
+
+def snapshot_reject_report(spark: SparkSession, base: str) -> DataFrame:
+    """What a collection could not assemble, and why; what it appended, per batch, policy and language."""
+    picks, fetches = read_table(spark, base, "picks"), read_table(spark, base, "fetches")
+    return snapshot.reject_report(materialise(snapshot.judged_picks(picks, fetches, entities(spark, base))))
+
+
 def assemble_cohort(spark: SparkSession, base: str, picked: DataFrame, batch: str = "unknown", days: int = 30) -> DataFrame:
     """Snapshots of the picked repositories (``repo_id, policy, language``)."""
     tables = {name: read_table(spark, base, name) for name in ("commits", "issues", "revisions", "owners", "outcomes")}

@@ -81,3 +81,51 @@ SELECT repo_id, full_name, created_at, age_days FROM (
     (DATE '2025-06-30' - CAST(timezone('UTC', created_at::TIMESTAMPTZ) AS DATE))::INT AS age_days
   FROM ent
 ) WHERE age_days BETWEEN 30 AND 45"""
+
+LABEL_MATURITY_SQL = """
+WITH ent AS (
+  SELECT repo_id, full_name, created_at, date '2026-05-30' - created_at::DATE AS age_days FROM repos
+  QUALIFY row_number() OVER (PARTITION BY repo_id) = 1
+),
+usable AS (
+  SELECT o.repo_id, o.observed_at, o.stars FROM outcomes o JOIN ent e USING (repo_id)
+  WHERE o.stars IS NOT NULL AND o.observed_at::DATE <= date '2026-05-30' AND o.observed_at::DATE - e.created_at::DATE >= 395
+  QUALIFY row_number() OVER (PARTITION BY o.repo_id ORDER BY o.observed_at DESC, o.stars DESC) = 1
+)
+SELECT e.repo_id, e.full_name, e.created_at, e.age_days::INT AS age_days, u.observed_at, u.stars
+FROM ent e LEFT JOIN usable u USING (repo_id) WHERE e.age_days >= 395
+"""
+
+SNAPSHOT_REJECT_REPORT_SQL = """
+WITH ent AS (SELECT DISTINCT repo_id, full_name FROM repos),
+part AS (SELECT * FROM (VALUES (1, 'commits'), (2, 'issues'), (3, 'readme'), (4, 'owner')) v(place, part)),
+judged AS (
+  SELECT p.*, e.full_name, e.repo_id IS NULL AS unlisted, (
+    SELECT min(part.place) FROM part WHERE NOT EXISTS (
+      SELECT 1 FROM fetches f WHERE f.pick_id = p.pick_id AND f.part = part.part
+        AND (f.status = 200 OR f.status = 404 AND part.place > 2))
+  ) AS lacking
+  FROM picks p LEFT JOIN ent e USING (repo_id)
+),
+named AS (
+  SELECT j.*, CASE WHEN unlisted THEN 'unlisted' ELSE part.part END AS reason
+  FROM judged j LEFT JOIN part ON part.place = j.lacking
+),
+latest AS (
+  SELECT pick_id, part, status FROM fetches
+  QUALIFY row_number() OVER (PARTITION BY pick_id, part ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+good AS (SELECT * FROM named WHERE reason IS NULL)
+SELECT 'rejected' AS section, n.pick_id::VARCHAR AS item, n.full_name, n.reason, l.status::INT AS status, 1 AS records
+FROM named n LEFT JOIN latest l ON l.pick_id = n.pick_id AND l.part = n.reason WHERE n.reason IS NOT NULL
+UNION ALL
+SELECT 'batch', coalesce(nullif(batch, ''), 'unknown'), NULL, NULL, NULL, count(*) FROM good GROUP BY 2
+UNION ALL
+SELECT 'policy', coalesce(nullif(sampling_policy, ''), 'unknown'), NULL, NULL, NULL, count(*) FROM good GROUP BY 2
+UNION ALL
+SELECT 'language', coalesce(nullif(query_language, ''), 'unknown'), NULL, NULL, NULL, count(*) FROM good GROUP BY 2
+UNION ALL
+SELECT 'total', 'appended', NULL, NULL, NULL, count(*) FROM good
+UNION ALL
+SELECT 'total', 'rejected', NULL, NULL, NULL, count(*) FROM named WHERE reason IS NOT NULL
+"""
