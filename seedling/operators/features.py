@@ -22,7 +22,7 @@ DERIVED_FEATURES = [
     "activity_total_30d", "commits_per_contributor_30d", "prs_per_issue_30d", "has_pr_activity_30d",
 ]
 FEATURES = LANGUAGE_COLUMNS + ["is_org"] + COUNT_FEATURES + README_FEATURES + DERIVED_FEATURES
-FEATURE_VERSION = "strict_30d_v3"
+FEATURE_VERSION = "early-window-1"
 META_COLUMNS = [
     "_created_at", "_full_name", "_language", "_current_stars", "_batch", "_readme_source", "_contributors_source",
 ]

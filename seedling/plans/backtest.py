@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seedling.operators import features as feat
+from seedling.operators.embeddings import principal_axes, project
 from seedling.operators import metrics, models, ranking, splits
 from seedling.plans import snapshots
 from seedling.session import checkpoint_root, materialise
@@ -83,14 +84,17 @@ def group_auc(spark: SparkSession, base: str, folded: DataFrame, groups: dict[st
     return out
 
 
-def feature_ablation(spark: SparkSession, base: str) -> DataFrame:
-    """Forest CV AUC on nested feature groups A (7), B (11), C (15), D (19) and E when embeddings exist."""
-    folded = folded_features(spark, base)
+def feature_ablation(spark: SparkSession, base: str, folded: DataFrame | None = None, only: list[str] | None = None) -> DataFrame:
+    """Forest CV AUC on nested feature groups A (7), B (11), C (15), D (19) and E when embeddings exist.
+
+    ``folded`` is another feature table with folds, such as one with embedding components; ``only`` names groups.
+    """
+    folded = folded if folded is not None else folded_features(spark, base)
     present = set(folded.columns)
     groups = {}
     for name, cols in feat.FEATURE_GROUPS.items():
         kept = [c for c in cols if c in present]
-        if name == "E" and len(kept) == len(feat.FEATURES):
+        if (name == "E" and len(kept) == len(feat.FEATURES)) or (only and name not in only):
             continue
         groups[name] = kept
     return group_auc(spark, base, folded, groups).select("grp", F.col("n_features").cast("int"), "auc_mean", "auc_std")
@@ -172,14 +176,16 @@ def importance_rows(spark: SparkSession, table: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "model string, feature string, importance double")
 
 
+def top_importances(spark: SparkSession, table: DataFrame, top: int = 10) -> DataFrame:
+    """``model, rank, feature, importance``: the ``top`` features of each model refitted on ``table``."""
+    w = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature").asc())
+    ranked = importance_rows(spark, table).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.filter(F.col("rank") <= top).select("model", "rank", "feature", "importance")
+
+
 def feature_importance(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """Top ten features per model by importance or absolute standardized coefficient."""
-    table = materialise(snapshots.feature_table(spark, base))
-    imp = importance_rows(spark, table)
-    w = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature").asc())
-    return imp.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top).select(
-        "model", "rank", "feature", "importance"
-    )
+    return top_importances(spark, materialise(snapshots.feature_table(spark, base)), top)
 
 
 REGRESSORS = {"ridge": models.ridge_recipe, "forest": models.forest_regressor_recipe, "boosted": models.boosted_regressor_recipe}
@@ -235,37 +241,6 @@ def kmeans_clusters(spark: SparkSession, base: str, k: int = 4, starts: int = 20
     return assigned.join(F.broadcast(renumber), "_orig").select(KEY, "cluster")
 
 
-def principal_axes(df: DataFrame, cols: list[str], k: int) -> tuple[list[list[float]], list[float]]:
-    """Top-k eigenvectors (sign: largest-magnitude loading positive) and explained variance of centred columns.
-
-    The covariance is a distributed aggregate; only the ``d x k`` loadings reach the driver.
-    """
-    from pyspark.ml.feature import PCA, VectorAssembler
-
-    vec = VectorAssembler(inputCols=cols, outputCol="v").transform(df).select("v")
-    model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
-    pc = model.pc.toArray()
-    axes = []
-    for j in range(k):
-        col = [float(x) for x in pc[:, j]]
-        pivot = max(range(len(col)), key=lambda i: abs(col[i]))
-        sign = 1.0 if col[pivot] >= 0 else -1.0
-        axes.append([sign * x for x in col])
-    return axes, [float(x) for x in model.explainedVariance.toArray()]
-
-
-def project(df: DataFrame, cols: list[str], axes: list[list[float]], names: list[str], means: list[float] | None = None) -> DataFrame:
-    """Adds one projection column per axis: sum of (x - mean) * loading, as built-in arithmetic."""
-    means = means or [0.0] * len(cols)
-    out = df
-    for name, axis in zip(names, axes):
-        expr = F.lit(0.0)
-        for c, m, w in zip(cols, means, axis):
-            expr = expr + (F.col(c).cast("double") - F.lit(m)) * F.lit(w)
-        out = out.withColumn(name, expr)
-    return out
-
-
 def pca_projection(spark: SparkSession, base: str) -> DataFrame:
     """Two principal components of the standardized features per row."""
     z = materialise(standardized_features(spark, base))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedling.operators import embeddings
+from seedling.operators.splits import stratified_folds
+from seedling.plans import snapshots
 from seedling.plans.activity import entities
-from seedling.plans.backtest import principal_axes, project
+from seedling.plans.backtest import KEY, LABEL, feature_ablation
 from seedling.session import materialise, run_folder
 from seedling.sources.tables import read_table
 
@@ -34,14 +34,34 @@ def embedding_pca(spark: SparkSession, base: str) -> DataFrame:
     looked = embeddings.embedding_lookup(entities(spark, base), read_table(spark, base, "repo_vectors"), WIDTH)
     if WIDTH <= COMPONENTS:
         return looked.select("repo_id")
-    cols = [f"v{i}" for i in range(WIDTH)]
-    wide = materialise(embeddings.vector_columns(looked, "embedding", WIDTH))
-    means_row = wide.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    means = [float(means_row[c]) for c in cols]
-    centred = wide.select("repo_id", *[(F.col(c) - F.lit(m)).alias(c) for c, m in zip(cols, means)])
-    axes, explained = principal_axes(centred, cols, COMPONENTS)
-    folder = run_folder(spark, "embedding-pca")
-    manifest = {"means": means, "components": axes, "explained_variance": explained}
-    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").write.text(f"{folder}/pca")
-    names = [f"emb_{i}" for i in range(COMPONENTS)]
-    return project(centred, cols, axes, names).select("repo_id", *names)
+    looked = materialise(looked.select("repo_id", "embedding"))
+    fitted = embeddings.Projection.fit(looked, "embedding", WIDTH, COMPONENTS)
+    fitted.save(spark, f"{run_folder(spark, 'embedding-pca')}/projection")
+    return fitted.apply(looked, "embedding").drop("embedding")
+
+
+def embedded_features(spark: SparkSession, base: str) -> DataFrame:
+    """The labelled feature table with eight components of each repository's text vector.
+
+    A snapshot's vector is the cached one of the repository with its exact name (the smallest repo_id
+    if several have it), else zeros (``_embedding_miss``); the components are fitted on the table's
+    own rows. Writes the extended table, the fitted projection with the variance each component
+    explains, and the cross-validated AUC of the feature group that holds the components.
+    """
+    out = run_folder(spark, "embedded-features")
+    table = snapshots.feature_table(spark, base).select(*snapshots.FEATURE_EXTRACT_COLUMNS)
+    repos = entities(spark, base)
+    named = repos.groupBy(F.col("full_name").alias("_full_name")).agg(F.min("repo_id").alias("repo_id"))
+    vectors = embeddings.embedding_lookup(repos, read_table(spark, base, "repo_vectors"), WIDTH)
+    rows = table.join(named.join(vectors.select("repo_id", "embedding", "miss"), "repo_id").drop("repo_id"), "_full_name", "left")
+    nothing = F.array_repeat(F.lit(0.0), WIDTH)
+    rows = materialise(rows.select(
+        *table.columns, F.coalesce("miss", F.lit(True)).alias("_embedding_miss"), F.coalesce("embedding", nothing).alias("embedding")
+    ))
+    fitted = embeddings.Projection.fit(rows, "embedding", WIDTH, COMPONENTS)
+    fitted.save(spark, f"{out}/projection")
+    fitted.apply(rows, "embedding").drop("embedding").write.parquet(f"{out}/features")
+    written = spark.read.parquet(f"{out}/features")
+    folded = materialise(stratified_folds(written, KEY, LABEL))
+    feature_ablation(spark, base, folded, ["E"]).write.json(f"{out}/ablation")
+    return written

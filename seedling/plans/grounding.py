@@ -58,8 +58,8 @@ def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def metric_reconcile(spark: SparkSession, base: str, run_a: str | None = None, run_b: str | None = None) -> DataFrame:
-    """Compare two runs' model metrics (default: the two smallest run ids)."""
+    """Compare two runs' model metrics (default: the two smallest run ids); no rows without any run."""
     if run_a is None or run_b is None:
-        first_two = [r[0] for r in read_table(spark, base, "run_facts").select("run_id").orderBy("run_id").limit(2).collect()]
+        first_two = [r[0] for r in read_table(spark, base, "run_facts").select("run_id").orderBy("run_id").limit(2).collect()] or [""]
         run_a, run_b = first_two[0], first_two[-1]
     return grounding.metric_reconcile(metric_values(spark, base), run_a, run_b)

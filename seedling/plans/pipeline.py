@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seedling.operators import diagnostics, models, ranking, reports, scoring
+from seedling.operators import diagnostics, labels, models, ranking, reports, scoring
 from seedling.operators import features as feat
+from seedling.operators.shortlist import explained_shortlist, mean_strength
 from seedling.plans import backtest, cohort, snapshots
 from seedling.plans.activity import entities
 from seedling.session import materialise, run_folder
@@ -140,15 +141,38 @@ def diagnostics_report(spark: SparkSession, base: str) -> DataFrame:
     return rows
 
 
+def fresh_features(spark: SparkSession, base: str, as_of: dt.date) -> DataFrame:
+    """Feature rows of the repositories that are 30 to 45 days old on ``as_of``."""
+    fresh = cohort.cohort_age_window(spark, base, as_of).select("repo_id")
+    picked = fresh.join(entities(spark, base).select("repo_id", "language"), "repo_id").withColumn("policy", F.lit("age_window"))
+    return feat.snapshot_feature_rows(cohort.assemble_cohort(spark, base, picked, batch=f"fresh_{as_of.isoformat()}"))
+
+
+def shortlist_reasons(
+    spark: SparkSession, base: str, as_of: dt.date = dt.date(2025, 6, 30), top_k: int = 10, bundle_folder: str | None = None
+) -> DataFrame:
+    """The shortlist of the fresh cohort with the signals behind each score, also written as a document.
+
+    Scores are the mean strength of eight early signals, or those of a saved model bundle.
+    """
+    score = mean_strength
+    if bundle_folder:
+        model = load_bundle(spark, bundle_folder).model
+        chance = models.vector_to_array(F.col("probability"))[1]
+        score = lambda rows: model.transform(rows).withColumn("attention_score", chance).drop("features", "rawPrediction", "probability", "prediction")
+    training = materialise(snapshots.feature_table(spark, base))
+    shortlist = materialise(explained_shortlist(fresh_features(spark, base, as_of), training, top_k, score))
+    document = reports.fact_document(f"fresh_{as_of.isoformat()}", {"shortlist": shortlist})
+    document.write.json(f"{run_folder(spark, 'shortlist')}/document")
+    return shortlist
+
+
 def score_cohort(
     spark: SparkSession, base: str, bundle_folder: str, as_of: dt.date = dt.date(2025, 6, 30), top_k: int = 10
 ) -> DataFrame:
     """Explained top-k shortlist of the fresh cohort, scored with a saved bundle."""
     bundle = load_bundle(spark, bundle_folder)
-    fresh = cohort.cohort_age_window(spark, base, as_of).select("repo_id")
-    picked = fresh.join(entities(spark, base).select("repo_id", "language"), "repo_id").withColumn("policy", F.lit("age_window"))
-    snaps = cohort.assemble_cohort(spark, base, picked, batch=f"radar_{as_of.isoformat()}")
-    rows = feat.snapshot_feature_rows(snaps)
+    rows = fresh_features(spark, base, as_of)
     feat.require_features(rows, bundle.features)
     scored = bundle.model.transform(rows).withColumn(
         "attention_score", models.vector_to_array(F.col("probability"))[1]
@@ -171,7 +195,7 @@ def cohort_scoring(spark: SparkSession, base: str, as_of: dt.date = dt.date(2025
     table = materialise(snapshots.feature_table(spark, base))
     fit_bundle(spark, table, f"{out}/bundle")
     shortlist = materialise(score_cohort(spark, base, f"{out}/bundle", as_of))
-    reports.fact_document(f"radar_{as_of.isoformat()}", {"shortlist": shortlist}).write.json(f"{out}/shortlist")
+    reports.fact_document(f"fresh_{as_of.isoformat()}", {"shortlist": shortlist}).write.json(f"{out}/shortlist")
     return shortlist
 
 
@@ -194,3 +218,55 @@ def fact_document_sink(spark: SparkSession, base: str) -> DataFrame:
     }))
     doc.write.json(f"{out}/document")
     return doc
+
+
+DOCUMENT_KEYS = {
+    "task": [], "models": ["model", "metric"], "baselines": ["feature"], "per_language": ["segment"],
+    "feature_importance": ["model", "rank"], "feature_correlations": ["feature_a", "feature_b"], "ablation": ["grp"],
+    "validation": [], "feature_provenance": ["field_group"],
+}
+
+
+def task_facts(table: DataFrame) -> DataFrame:
+    """One row about the labelled feature table: sizes, positive rate, label threshold and lowest stars of a positive."""
+    facts = table.agg(
+        F.count("*").alias("rows"), F.sum(LABEL).cast("bigint").alias("positives"),
+        F.min(F.when(F.col(LABEL) == 1, F.col("_current_stars"))).alias("min_positive_stars"),
+    ).crossJoin(labels.quantile_threshold(table, "_current_stars"))
+    per_language = table.groupBy("_language").count().agg(F.map_from_entries(F.collect_list(F.struct("_language", "count"))).alias("language_counts"))
+    return facts.crossJoin(per_language).select(
+        "rows", "positives", (F.col("rows") - F.col("positives")).alias("negatives"), F.try_divide("positives", "rows").alias("positive_rate"),
+        "threshold", "min_positive_stars", "language_counts",
+    )
+
+
+def run_document(spark: SparkSession, base: str) -> DataFrame:
+    """Write a run's full diagnostics as one JSON document and return every number in it.
+
+    Models are fitted once: the cross-validated forest of the model comparison is also the reference
+    of the time split. The rows (section, item, metric, value) are read back from the written document.
+    """
+    folded = backtest.folded_features(spark, base)
+    table = folded.drop("fold")
+    results = materialise(models.cv_metrics(backtest.backtest_scores(spark, base, folded), LABEL, KEY, ["model"]).select("model", "metric", "mean", "std"))
+    forest_auc = results.filter("model = 'RF' and metric = 'auc'").select(F.col("mean").alias("_cv_auc"))
+    segments = backtest.segment_cross_validate(spark, base)
+    sections = {
+        "task": task_facts(table),
+        "models": results,
+        "baselines": diagnostics.single_feature_baselines(table),
+        "per_language": segments,
+        "feature_importance": backtest.top_importances(spark, table),
+        "feature_correlations": diagnostics.feature_correlations(table),
+        "ablation": backtest.feature_ablation(spark, base, folded),
+        "validation": backtest.time_split_backtest(spark, base, folded, forest_auc),
+        "feature_provenance": snapshots.feature_provenance(spark, base),
+    }
+    sections = {name: materialise(rows) for name, rows in sections.items()}
+    anomalies = reports.anomaly_rules(
+        feature_segments(table, segments), sections["feature_provenance"], sections["feature_correlations"], sections["validation"]
+    )
+    out = run_folder(spark, "run-document")
+    reports.fact_document(out.rsplit("/", 1)[-1], sections | {"anomalies": anomalies}).select("document").write.text(f"{out}/document")
+    written = spark.read.text(f"{out}/document", wholetext=True).withColumnRenamed("value", "document")
+    return reports.document_numbers(written, {name: (rows.schema, DOCUMENT_KEYS[name]) for name, rows in sections.items()})
