@@ -144,6 +144,11 @@ def required_sections(texts: DataFrame, key: str = "doc_id", sections: list[str]
     )
 
 
+def parsed_runs(facts: DataFrame, doc: str = "fact_json") -> DataFrame:
+    """The rows of ``facts`` whose document is JSON; a bare NaN counts as null."""
+    return facts.filter(one_json_value(clean_json(F.col(doc))).isNotNull())
+
+
 def model_metrics(facts: DataFrame, metrics: list[str], key: str = "run_id", doc: str = "fact_json") -> DataFrame:
     """``key, ordinal, model, metric, value`` from each document's ``models`` object, in listed order.
 
@@ -165,7 +170,7 @@ def model_metrics(facts: DataFrame, metrics: list[str], key: str = "run_id", doc
 def model_leaderboard(values: DataFrame, runs: DataFrame, metrics: list[str], key: str = "run_id") -> DataFrame:
     """Per run of ``runs`` and metric: the model with the largest value (first listed on ties), null when none.
 
-    A run without models, or whose document does not parse, has a row with no winner for each metric.
+    A run without models has a row with no winner for each metric.
     """
     every = runs.select(key).distinct().withColumn("metric", F.explode(F.array(*map(F.lit, metrics))))
     values = every.join(values, [key, "metric"], "left")

@@ -54,7 +54,8 @@ def metric_values(spark: SparkSession, base: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     """Per run and metric, the winning model and its value."""
-    return grounding.model_leaderboard(metric_values(spark, base), read_table(spark, base, "run_facts"), LEADERBOARD_METRICS)
+    runs = grounding.parsed_runs(read_table(spark, base, "run_facts"))
+    return grounding.model_leaderboard(metric_values(spark, base), runs, LEADERBOARD_METRICS)
 
 
 def metric_reconcile(spark: SparkSession, base: str, run_a: str | None = None, run_b: str | None = None) -> DataFrame:

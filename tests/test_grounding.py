@@ -108,3 +108,14 @@ def test_matches_reference_sql(spark, sf, name, key):
 @pytest.mark.parametrize("name,key", SQL_CASES)
 def test_odd_rows_match_reference_sql(spark, odd, name, key):
     assert_same(getattr(grounding, name)(spark, odd), duckdb_result(odd, getattr(grounding_sql, name.upper() + "_SQL")), key)
+
+
+def test_runs_that_do_not_parse_or_are_absent(spark, tmp_path):
+    # Made-up fact documents: one with a winner, one without models, one cut off.
+    rows = [("a", '{"models": {"RF": {"auc": 0.7, "ap": NaN}}}'), ("b", "{}"), ("c", '{"models": {"RF"')]
+    facts = spark.createDataFrame(rows, "run_id string, fact_json string")
+    facts.write.parquet(str(tmp_path / "some/run_facts.parquet"))
+    board = {(r["run_id"], r["metric"]): r["winner"] for r in grounding.model_leaderboard(spark, str(tmp_path / "some")).collect()}
+    assert set(board) == {(run, m) for run in "ab" for m in grounding.LEADERBOARD_METRICS} and board["a", "auc"] == "RF" and not board["a", "ap"]
+    facts.filter("false").write.parquet(str(tmp_path / "none/run_facts.parquet"))
+    assert grounding.metric_reconcile(spark, str(tmp_path / "none")).count() == 0
