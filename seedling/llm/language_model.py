@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedling.llm.exchange import ANSWER_SCHEMA, ask_rows, block_of, blocked, range_pieces, stored, totals_of
+from seedling.llm.exchange import ANSWER_SCHEMA, BLOCK_BYTES, ask_rows, block_of, blocked, range_pieces, stored, totals_of
 from seedling.llm.mixing import Mixer, spelled
 from seedling.llm.word_mixing import WordMixer, code_of
 from seedling.llm.words import Words, words_of
@@ -168,7 +168,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     (null for empty texts). Null texts count as empty: they hold only the end token. Rows are
     scored one by one, repeated rows too. Without any training row all tokens are unknown.
     """
-    parts = blocked(docs)
+    # a word is scored once in each block, so larger ones save work
+    parts = blocked(docs, block_bytes=2 * BLOCK_BYTES)
     bits = parts.range_bits
     learned = docs.filter("learn").select("text").mapInArrow(lambda batches: _learn(batches, bits), _LEARNED_SQL)
     learned = stored(learned.groupBy("kind", "part").applyInArrow(_merge, _LEARNED_SQL), "language-model")
