@@ -83,9 +83,9 @@ def label_threshold_approx(spark: SparkSession, base: str, rank_error: float = 0
     return labels.approx_top_quantile(stars, "stars", 0.8, rank_error).select("threshold", "positives", "rows")
 
 
-def early_activity(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
-    """``repo_id, commits_30d, issues_30d, prs_30d, activity_30d`` per repository."""
-    ents = entities(spark, base)
+def early_activity(spark: SparkSession, base: str, days: int = 30, repos: DataFrame | None = None) -> DataFrame:
+    """``repo_id, commits_30d, issues_30d, prs_30d, activity_30d`` per repository, of ``repos`` if given."""
+    ents = repos if repos is not None else entities(spark, base)
     commits = windows.window_event_count(ents, read_table(spark, base, "commits"), days)
     typed = windows.window_typed_count(ents, read_table(spark, base, "issues"), days)
     return commits.join(typed, "repo_id").withColumn(

@@ -218,15 +218,12 @@ def standardized_features(spark: SparkSession, base: str) -> DataFrame:
     return splits.standardize(table, feat.FEATURES)
 
 
-def kmeans_clusters(spark: SparkSession, base: str, k: int = 4, starts: int = 20, max_iter: int = 300) -> DataFrame:
-    """K-means on standardized features, best of ``starts`` seeds, clusters renumbered by positive rate."""
+def with_clusters(table: DataFrame, k: int = 4, starts: int = 20, max_iter: int = 300) -> DataFrame:
+    """Adds ``cluster``: k-means on the standardized features of ``table``, best of ``starts`` seeds, numbered by positive rate."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    checkpoint_root(spark)
-    z = standardized_features(spark, base)
-    vec = VectorAssembler(inputCols=feat.FEATURES, outputCol="features").transform(z).select(KEY, LABEL, "features")
-    vec = materialise(vec)
+    vec = materialise(VectorAssembler(inputCols=feat.FEATURES, outputCol="features").transform(table).drop(*feat.FEATURES))
 
     def fit(seed):
         model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode="k-means||", tol=1e-6).fit(vec)
@@ -234,11 +231,16 @@ def kmeans_clusters(spark: SparkSession, base: str, k: int = 4, starts: int = 20
 
     fits = _parallel(fit, list(range(starts)), 4)
     best = min(fits, key=lambda t: (t[0], t[1]))[2]
-    assigned = best.transform(vec).select(KEY, LABEL, F.col("prediction").alias("_orig"))
+    assigned = best.transform(vec).withColumnRenamed("prediction", "_orig").drop("features")
     rates = assigned.groupBy("_orig").agg((F.sum(LABEL) / F.count(F.lit(1))).alias("rate"))
     order = Window.orderBy(F.col("rate").desc(), F.col("_orig").asc())
-    renumber = rates.withColumn("cluster", (F.row_number().over(order) - 1).cast("int"))
-    return assigned.join(F.broadcast(renumber), "_orig").select(KEY, "cluster")
+    renumber = rates.select("_orig", (F.row_number().over(order) - 1).cast("int").alias("cluster"))
+    return assigned.join(F.broadcast(renumber), "_orig").drop("_orig")
+
+
+def kmeans_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Four clusters of snapshots with similar features."""
+    return with_clusters(standardized_features(spark, base).select(KEY, LABEL, *feat.FEATURES)).select(KEY, "cluster")
 
 
 def pca_projection(spark: SparkSession, base: str) -> DataFrame:
@@ -246,3 +248,17 @@ def pca_projection(spark: SparkSession, base: str) -> DataFrame:
     z = materialise(standardized_features(spark, base))
     axes, _ = principal_axes(z, feat.FEATURES, 2)
     return project(z, feat.FEATURES, axes, ["pc1", "pc2"]).select(KEY, LABEL, "pc1", "pc2")
+
+
+def cluster_map(spark: SparkSession, base: str) -> DataFrame:
+    """Every snapshot in two dimensions with its cluster and label, and the share of variance each dimension shows.
+
+    The shares are null when no feature varies. An empty table gives no rows.
+    """
+    z = materialise(standardized_features(spark, base).select(KEY, LABEL, *feat.FEATURES))
+    if z.isEmpty():
+        return spark.createDataFrame([], f"{KEY} bigint, {LABEL} int, pc1 double, pc2 double, cluster int, explained_1 double, explained_2 double")
+    axes, explained = principal_axes(z, feat.FEATURES, 2)
+    shares = [F.nanvl(F.lit(share), F.lit(None)).alias(f"explained_{i}") for i, share in enumerate(explained, 1)]
+    placed = project(z, feat.FEATURES, axes, ["pc1", "pc2"])
+    return with_clusters(placed).select(KEY, LABEL, "pc1", "pc2", "cluster", *shares)
