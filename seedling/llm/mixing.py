@@ -28,7 +28,7 @@ GATES, BINS, NODES = 8, 33, 32 + 256
 FINER = 16
 PRIOR = 0.3
 LEARNING_RATE = 0.05
-CHUNK, COUNTED_AT_ONCE = 1 << 15, 1 << 20
+CHUNK = 1 << 15
 
 _SHORT = np.zeros(257, np.uint32)
 _SHORT[list(COMMON)] = np.arange(1, len(COMMON) + 1)
@@ -40,7 +40,7 @@ _FIRST_SLOT = np.r_[0, np.cumsum(1 << np.array(TABLE_BITS))]
 class Mixer:
     """Counts of each bit by context slot, mixing weights by gate, and the refinement table."""
 
-    counts: np.ndarray = field(default_factory=lambda: np.zeros((int(_FIRST_SLOT[-1]), 2), np.float32))
+    counts: np.ndarray = field(default_factory=lambda: np.zeros((int(_FIRST_SLOT[-1]), 2), np.uint32))
     weights: np.ndarray = field(default_factory=lambda: _first_weights())
     refined: np.ndarray = field(default_factory=lambda: np.zeros((NODES, BINS, 2)))
 
@@ -49,9 +49,9 @@ class Mixer:
 
         All arrays have one entry per symbol of the words.
         """
-        if self.counts.any():
-            before = self.scorer()
-            for slots, node, bit, _ in _bits(symbols, place, topic, place):
+        before, flat = self.scorer() if self.counts.any() else None, self.counts.reshape(-1)
+        for slots, node, bit, _ in _bits(symbols, place, topic, place):
+            if before:
                 gate, votes, total = before.mixed(slots)
                 chance = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
                 missed = bit - chance
@@ -59,21 +59,21 @@ class Mixer:
                     slope = np.bincount(gate, missed * vote, GATES)
                     bend = np.bincount(gate, vote * vote, GATES) / 4  # at most
                     before.weights[:, k] += LEARNING_RATE * slope / (bend + 100)
-                cell = node * BINS + _bin(total)
-                self.refined[..., 0] += np.bincount(cell, bit, NODES * BINS).reshape(NODES, BINS)
-                self.refined[..., 1] += np.bincount(cell, minlength=NODES * BINS).reshape(NODES, BINS)
+                cell = (node * BINS + _bin(total)) * 2 + bit
+                no, yes = np.bincount(cell, minlength=2 * NODES * BINS).reshape(NODES, BINS, 2).transpose(2, 0, 1)
+                self.refined[..., 0] += yes
+                self.refined[..., 1] += no + yes
+            for slot in slots:
+                np.add.at(flat, slot * 2 + bit, np.uint32(1))
+        if before:
             self.weights = before.weights.astype(float)
-        for slots, _, bit, _ in _bits(symbols, place, topic, place, COUNTED_AT_ONCE):
-            for k in range(len(ORDERS)):
-                first, last = _FIRST_SLOT[k : k + 2]
-                found = np.bincount((slots[k] - first) * 2 + bit, minlength=2 * (last - first))
-                self.counts[first:last] += found.reshape(-1, 2)
 
     def scorer(self) -> Scorer:
-        votes = np.log((self.counts[:, 1] + PRIOR) / (self.counts[:, 0] + PRIOR)).astype(np.float32)
+        seen = self.counts.astype(np.float32)
+        votes = np.log((seen[:, 1] + np.float32(PRIOR)) / (seen[:, 0] + np.float32(PRIOR)))
         middle = 1 / (1 + np.exp(-(np.arange(BINS) - BINS // 2) / 2))
         refined = (self.refined[..., 0] + 20 * middle) / (self.refined[..., 1] + 20)
-        last = self.counts[_FIRST_SLOT[-2] :]
+        last = seen[_FIRST_SLOT[-2] :]
         return Scorer(votes, _gate(last.sum(axis=1)), self.weights.astype(np.float32), refined.astype(np.float32))
 
 
@@ -136,14 +136,14 @@ def spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
     return symbols, place
 
 
-def _bits(symbols: np.ndarray, place: np.ndarray, topic: np.ndarray, carried: np.ndarray, chunk: int = CHUNK):
+def _bits(symbols: np.ndarray, place: np.ndarray, topic: np.ndarray, carried: np.ndarray):
     """For chunks of symbols and each bit of their codes: table slots by predictor, code node, bit, ``carried``."""
-    for low in range(0, len(symbols), chunk):
-        here = symbols[low : low + chunk]
-        context, contexts = topic[low : low + chunk].astype(np.uint32), []
+    for low in range(0, len(symbols), CHUNK):
+        here = symbols[low : low + CHUNK]
+        context, contexts = topic[low : low + CHUNK].astype(np.uint32), []
         for back in range(1, max(ORDERS) + 1):
             before = np.full(len(here), OUTSIDE, np.uint32)
-            inside = np.flatnonzero(place[low : low + chunk] >= back)
+            inside = np.flatnonzero(place[low : low + CHUNK] >= back)
             before[inside] = symbols[low + inside - back]
             context = (context + before + np.uint32(1)) * np.uint32(0x9E3779B1)
             context ^= context >> np.uint32(15)
@@ -153,7 +153,7 @@ def _bits(symbols: np.ndarray, place: np.ndarray, topic: np.ndarray, carried: np
         rare = np.flatnonzero(short == 0)
         everyone = slice(None)
         for who, code, length, base in ((everyone, short, 5, 0), (rare, here[rare].astype(np.uint32), 8, 32)):
-            held = carried[low : low + chunk][who]
+            held = carried[low : low + CHUNK][who]
             mine = [c[who] * np.uint32(0xC2B2AE35) for c in contexts]
             for b in range(length if len(code) else 0):
                 node = (code >> np.uint32(length - b)) + np.uint32(base + (1 << b))
