@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seedling.plans.activity import entities
@@ -19,7 +21,7 @@ def stream_snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_window_activity(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
-    """Maintain early-window counts from the commit and issue streams, then read the current counts."""
+    """Maintain a table of early-window counts from the commit and issue streams, then read it."""
     out = run_folder(spark, "activity-stream")
     commits_schema = read_table(spark, base, "commits").schema
     issues_schema = read_table(spark, base, "issues").schema
@@ -31,5 +33,6 @@ def stream_window_activity(spark: SparkSession, base: str, days: int = 30) -> Da
     )
     ents = entities(spark, base)
     counts = activity.window_counts_stream(activity.event_stream(commits, issues), ents, days)
-    activity.run_window_counts(counts, f"{out}/counts", f"{out}/checkpoint")
-    return activity.current_counts(spark, f"{out}/counts", ents)
+    table = f"window_activity_{uuid.uuid4().hex[:12]}"
+    activity.run_window_counts(counts, ents, table, f"{out}/counts", f"{out}/checkpoint")
+    return spark.table(table)

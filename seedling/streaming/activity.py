@@ -1,24 +1,29 @@
 """Early-window commit, issue and PR counts maintained from late, out-of-order event streams.
 
-Commits and issues stream in; repositories are a static table. Each event is
-joined to its repository's window, events outside the window are dropped
-first, repeats are removed with streaming deduplication (its state holds only
-in-window event keys), and per-repository counts are updated in place: each
-attempt of a micro-batch writes the changed counts to a new folder under its
-batch id, and readers take the latest batch per key. A replayed batch computes
-the same counts, so an extra attempt only adds an identical copy; nothing is
-ever deleted.
+Commits and issues stream in; repositories are a static table. Each event is joined to its
+repository's window, events outside the window are dropped first, repeats are removed with
+streaming deduplication (its state holds only in-window event keys), and the rest is counted.
+
+The counts are one catalog table with one row per repository. Every micro-batch writes them
+whole to a new folder, then points the table there, so readers see either the old counts or the
+new ones. A replayed batch writes the same counts once more. Nothing is ever deleted: folders of
+earlier batches can go when nobody reads them.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedling.operators.windows import window_bounds
 
+COUNTS = ["commits_30d", "issues_30d", "prs_30d"]
+#: A repository's events are dealt to so many tasks where they meet its window.
+SPREAD = 16
+
 
 def event_stream(commits: DataFrame, issues: DataFrame) -> DataFrame:
     """One stream of ``repo_id, kind, item, at`` from the commit and issue streams."""
@@ -34,8 +39,10 @@ def event_stream(commits: DataFrame, issues: DataFrame) -> DataFrame:
 
 def window_counts_stream(events: DataFrame, entities: DataFrame, days: int = 30) -> DataFrame:
     """Streaming per-repository counts of distinct in-window commits, issues and PRs."""
-    bounds = window_bounds(entities, days).select("repo_id", "window_since", "window_until")
-    inside = events.join(bounds, "repo_id").filter(
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    bounds = window_bounds(entities, days).select("repo_id", "window_since", "window_until", parts)
+    dealt = events.withColumn("part", F.pmod(F.xxhash64("item"), F.lit(SPREAD)).cast("int"))
+    inside = dealt.join(bounds, ["repo_id", "part"]).filter(
         (F.col("at") >= F.col("window_since")) & (F.col("at") <= F.col("window_until"))
     )
     distinct = inside.dropDuplicates(["repo_id", "kind", "item"])
@@ -46,29 +53,45 @@ def window_counts_stream(events: DataFrame, entities: DataFrame, days: int = 30)
     )
 
 
-def run_window_counts(counts: DataFrame, table: str, checkpoint: str) -> None:
-    """Upsert changed counts into ``table`` for everything available now."""
+def run_window_counts(counts: DataFrame, entities: DataFrame, table: str, folder: str, checkpoint: str) -> None:
+    """Bring the catalog table ``table`` up to date with everything available now.
+
+    Its rows are those of ``entities``, with 0 for repositories without in-window events, and lie under ``folder``.
+    A session whose catalog does not know the table yet finds its last version there.
+    """
+    spark = counts.sparkSession
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch.withColumn("version", F.lit(batch_id)).write.parquet(f"{table}/batch={batch_id}/attempt={attempt}")
+    def point_to(path: str) -> None:
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path, "parquet")
 
-    q = (
-        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert).trigger(availableNow=True).start()
+    def publish(found: DataFrame, batch: int) -> None:
+        path = f"{folder}/batch={batch}/attempt=a{uuid.uuid4().hex}"
+        entities.select("repo_id").join(found, "repo_id", "left").fillna(0, COUNTS).write.parquet(path)
+        point_to(path)
+
+    query = (
+        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+        .foreachBatch(publish).trigger(availableNow=True).start()
     )
-    q.awaitTermination()
+    query.awaitTermination()
+    if not spark.catalog.tableExists(table):
+        last = _last_version(spark, folder)
+        if last:
+            point_to(last)
+        else:  # no event has ever come
+            publish(spark.createDataFrame([], "repo_id long, " + ", ".join(f"{c} long" for c in COUNTS)), -1)
 
 
-def current_counts(spark: SparkSession, table: str, entities: DataFrame) -> DataFrame:
-    """Latest counts per repository, 0 for repositories without in-window events."""
+def _last_version(spark: SparkSession, folder: str) -> str | None:
     try:
-        versions = spark.read.parquet(table)
-    except Exception as err:  # nothing has been written yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        written = spark.read.parquet(folder)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        versions = spark.createDataFrame([], "repo_id bigint, commits_30d bigint, issues_30d bigint, prs_30d bigint, version bigint")
-    latest = versions.groupBy("repo_id").agg(F.max_by(F.struct("commits_30d", "issues_30d", "prs_30d"), "version").alias("c"))
-    return entities.select("repo_id").join(latest.select("repo_id", "c.*"), "repo_id", "left").fillna(
-        0, ["commits_30d", "issues_30d", "prs_30d"]
-    )
+        return None
+    last = written.agg(F.max(F.struct("batch", "attempt"))).first()[0]
+    return last and f"{folder}/batch={last['batch']}/attempt={last['attempt']}"

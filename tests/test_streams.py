@@ -1,8 +1,8 @@
 """Streaming jobs: final results equal the batch answers, and a restart from the checkpoint changes nothing."""
 
-from seedling.plans import activity, activity_sql, snapshots_sql, streams
-from seedling.plans.activity import entities
-from seedling.sources.tables import read_table
+import datetime as dt
+
+from seedling.plans import activity_sql, snapshots_sql, streams
 from seedling.streaming import activity as stream_activity
 from seedling.streaming import ingest
 from tests.oracle import assert_same, duckdb_result
@@ -18,21 +18,29 @@ def test_snapshot_ingest_matches_reference_sql(spark, sf):
     assert_same(got, duckdb_result(sf, snapshots_sql.STREAM_SNAPSHOT_INGEST_SQL), ["line_id"])
 
 
-def test_restart_does_not_double_count(spark, tiny, tmp_path):
-    def run():
-        commits = spark.readStream.schema(read_table(spark, tiny, "commits").schema).parquet(
-            ingest.stream_source_path(tiny, "commits"))
-        issues = spark.readStream.schema(read_table(spark, tiny, "issues").schema).parquet(
-            ingest.stream_source_path(tiny, "issues"))
-        counts = stream_activity.window_counts_stream(stream_activity.event_stream(commits, issues), entities(spark, tiny))
-        stream_activity.run_window_counts(counts, str(tmp_path / "counts"), str(tmp_path / "checkpoint"))
-        return stream_activity.current_counts(spark, str(tmp_path / "counts"), entities(spark, tiny))
-
-    first = {tuple(r) for r in run().collect()}
-    second = {tuple(r) for r in run().collect()}
-    assert first == second
-    batch = activity.window_event_count(spark, tiny).join(activity.window_typed_count(spark, tiny), "repo_id")
-    assert first == {tuple(r) for r in batch.select("repo_id", "commits_30d", "issues_30d", "prs_30d").collect()}
+def test_one_current_table_through_late_events_and_restarts(spark, tmp_path):
+    # Made-up events, in three deliveries: the second repeats one and brings a late one, the third brings nothing new.
+    repos = spark.createDataFrame([(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2024, 1, 1))], "repo_id long, created_at timestamp")
+    events = "repo_id long, kind string, item string, at timestamp"
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    source = str(tmp_path / "events")
+
+    def deliver(rows, table="early_counts"):
+        if rows:
+            spark.createDataFrame(rows, events).coalesce(1).write.mode("append").parquet(source)
+        counts = stream_activity.window_counts_stream(spark.readStream.schema(events).parquet(source), repos)
+        stream_activity.run_window_counts(counts, repos, table, str(tmp_path / "counts"), str(tmp_path / "checkpoint"))
+        return sorted(tuple(r) for r in spark.table(table).collect())
+
+    try:
+        assert deliver([(1, "commit", "a", day(3)), (1, "pr", "7", day(30)), (2, "commit", "b", day(31))]) == [(1, 1, 0, 1), (2, 0, 0, 0)]
+        assert deliver([(1, "commit", "a", day(3)), (1, "commit", "c", day(1)), (2, "issue", "8", day(0))]) == [(1, 2, 0, 1), (2, 0, 1, 0)]
+        assert deliver([]) == [(1, 2, 0, 1), (2, 0, 1, 0)]
+        # a session whose catalog has forgotten the table
+        assert deliver([], "early_counts_again") == [(1, 2, 0, 1), (2, 0, 1, 0)]
+    finally:
+        for table in ("early_counts", "early_counts_again"):
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def test_snapshot_ingest_restart_keeps_each_line_once(spark, tiny, tmp_path):
