@@ -13,6 +13,14 @@ def test_window_counts_match_reference_sql(spark, sf):
     assert_same(got, duckdb_result(sf, activity_sql.STREAM_WINDOW_ACTIVITY_SQL), ["repo_id"])
 
 
+def test_many_small_files_share_a_micro_batch(spark, tiny, tmp_path):
+    for table in ("repos", "commits", "issues"):
+        spark.read.parquet(f"{tiny}/{table}.parquet").repartition(9).write.parquet(f"{tmp_path}/{table}.parquet")
+    got = streams.stream_window_activity(spark, str(tmp_path))
+    assert_same(got, duckdb_result(tiny, activity_sql.STREAM_WINDOW_ACTIVITY_SQL), ["repo_id"])
+    assert {"batch=0"} == {part for path in got.inputFiles() for part in path.split("/") if part.startswith("batch=")}
+
+
 def test_snapshot_ingest_matches_reference_sql(spark, sf):
     got = streams.stream_snapshot_ingest(spark, sf)
     assert_same(got, duckdb_result(sf, snapshots_sql.STREAM_SNAPSHOT_INGEST_SQL), ["line_id"])
