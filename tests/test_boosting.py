@@ -35,3 +35,16 @@ def test_boosting_follows_numbers_and_scores_held_out_rows(spark):
     numbers = table.selectExpr("key", "a", "b", "c", "a * b + 0.0D as y")
     scored = models.boosted_regressor_recipe()(numbers, names, "y").score(numbers, "regressor").toPandas()
     assert ((scored["score"] - scored["y"]) ** 2).mean() < 0.02 * scored["y"].var()
+
+
+def test_boosted_scores_match_an_independent_implementation(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    table, names = _table(spark, 900, 7), ["a", "b", "c"]
+    weighted = VectorAssembler(inputCols=names, outputCol="features").transform(table).selectExpr("*", "IF(y = 1, 4.0D, 1.0D) AS w").cache()
+    other = GBTClassifier(labelCol="y", weightCol="w", maxIter=10, stepSize=0.05, maxDepth=4, seed=1).fit(weighted).transform(weighted)
+    expected = [r[0] for r in other.orderBy("key").select(vector_to_array("probability")[1]).collect()]
+    found = [r["score"] for r in models.boosted_recipe(rounds=10)(table, names, "y").score(table).orderBy("key").collect()]
+    assert np.allclose(found, expected, atol=0.01)
