@@ -30,3 +30,19 @@ def test_logistic_scores_are_at_the_optimum(spark):
         p = 1 / (1 + np.exp(-z @ b))
         b -= np.linalg.solve((z * (weight * p * (1 - p))[:, None]).T @ z + penalty, z.T @ (weight * (p - y)) + penalty @ b)
     assert np.allclose(found, 1 / (1 + np.exp(-z @ b)), atol=1e-4)
+
+
+def test_logistic_folds_are_fitted_together_in_few_jobs(spark):
+    random = np.random.default_rng(9)
+    x = random.normal(size=(300, 2)) * [1, 50] + [0, 1000]
+    rows = [(i, float(a), float(b), 7.1, int(a + random.normal() > 1), i % 5) for i, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(rows, "key long, a double, b double, same double, y int, fold int").cache()
+    names = ["a", "b", "same"]
+    spark.sparkContext.setJobGroup("logistic", "")
+    held = {r["key"]: r["score"] for r in models.out_of_fold(df, names, "y", "key", models.logistic_recipe()).collect()}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("logistic")) < 30
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    alone = models.logistic_recipe()(df.filter("fold != 2"), names, "y").score(df.filter("fold = 2")).collect()
+    assert len(held) == 300 and np.allclose([held[r["key"]] for r in alone], [r["score"] for r in alone], atol=1e-9)
+    one_class = models.logistic_recipe()(df.filter("y = 1"), names, "y").score(df).select("score").distinct().collect()
+    assert [r["score"] for r in one_class] == [1.0]
