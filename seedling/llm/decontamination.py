op4_decontamination: cut texts into words by splitting

Symptom: Finding benchmark passages took 365 CPU seconds per GB of documents, nearly all of it in two scans of the texts.
Evidence: In a local run over 0.1 GB, cutting texts into words and hashing them took 20.7 s with regexp_extract_all and 5.0 s with split, with the same hashes.
Fix: Texts are split at what lies between words, and empty words at the ends are dropped. The words are the same, also for null, empty and non-ASCII texts.
Effect: at 0.6 GB of input CPU 634 -> 362 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4940 -> 2126 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 64 -> 29 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 314 -> 200 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -27,14 +27,17 @@ SHINGLE = 3
 #: Windows that are broadcast at once (some 200 bytes each).
 BLOCK_WINDOWS = 200_000
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_OTHERS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+#: A word, and what lies between two words.
+WORD, BETWEEN_WORDS = rf"[^{_OTHERS}]+", rf"[{_OTHERS}]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def benchmark_words(text: Column) -> Column:
     """Runs of letters and digits, A to Z lower-cased; other characters outside ASCII count as letters."""
     lower = F.translate(text, _UPPER, _LOWER)  # lower() would change other letters too
-    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    # split() takes a fraction of the time of regexp_extract_all(); it leaves an empty word at an end without a word
+    return F.coalesce(F.array_remove(F.split(lower, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
 def _shingle(words: Column, at: Column, length: int) -> Column:

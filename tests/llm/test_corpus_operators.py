@@ -123,6 +123,15 @@ def test_benchmark_hits(spark, docs, none, texts):
     assert decontamination.benchmark_hits(docs, benchmark.filter("false")).filter("size(hits) > 0").count() == 0
 
 
+def test_benchmark_words(spark, texts):
+    odd = [None, "", "...", "?a", "a!", "--Ab--c9--", "Éa ÀB\u2160 \u00a0x", "a\x00B\x7fc", "\n"]
+    table = spark.createDataFrame([(t,) for t in [*odd, *(t for _, t in texts)]], "text string")
+    words = table.select("text", decontamination.benchmark_words(F.col("text")).alias("words"))
+    assert all(r["words"] == re.findall(decontamination.WORD, _lower(r["text"])) for r in words.collect())
+    # extracting one match after the other costs several times as much as splitting
+    assert "regexp_extract_all" not in words._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_language_model(docs, none, texts):
     learn = (F.col("doc_id") % 3 != 0) & F.col("doc_id").isNotNull()
     tokens = [[*re.findall(SPACED, _lower(t)), None] for _, t in texts]
