cohort_quota_sample: cut a description into tokens once, not for each search term

Symptom: Selecting a cohort took 1077 CPU seconds per GB, about half of it in the stage that matches repositories with search terms.
Evidence: The plan held the token expression inside the lambda that runs over the search terms, so each description was cut and lower-cased again for every term.
Fix: Tokens are intersected with the terms first, and ranks are looked up for the few that match. Ranks stay the same for null texts, repeated terms and terms without a rank.
Effect: at 1 GB of input CPU 356 -> 271 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 1045 -> 693 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 1 GB of input CPU 360 -> 261 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -27,18 +27,22 @@ def _created_in(start: dt.date, end: dt.date) -> F.Column:
 
 
 def keyword_rank(repos: DataFrame, terms: DataFrame) -> DataFrame:
-    """Adds ``keyword_rank``: the smallest rank of a term matching a topic or a description token."""
+    """Adds ``keyword_rank``: the smallest rank of a term matching a topic or a description token.
+
+    Terms are looked up for the few tokens that match any. The other way round, Spark would
+    cut the description into tokens again for each term.
+    """
     term_row = terms.agg(F.collect_list(F.struct(F.lower("term").alias("term"), F.col("term_rank").cast("int").alias("rank"))).alias("_terms"))
-    tokens = F.array_union(
+    tokens = F.concat(
         F.coalesce(word_tokens(F.col("description")), F.array().cast("array<string>")),
         F.coalesce(F.transform(F.col("topics"), lambda t: F.lower(strip_ws(t))), F.array().cast("array<string>")),
     )
-    matched = F.filter(F.col("_terms"), lambda t: F.array_contains(F.col("_tokens"), t["term"]))
+    matched = F.array_intersect(tokens, F.col("_terms.term"))
+    ranks = F.transform(matched, lambda token: F.array_min(F.filter(F.col("_terms"), lambda t: t["term"] == token)["rank"]))
     return (
         repos.crossJoin(F.broadcast(term_row))
-        .withColumn("_tokens", tokens)
-        .withColumn("keyword_rank", F.array_min(F.transform(matched, lambda t: t["rank"])))
-        .drop("_terms", "_tokens")
+        .withColumn("keyword_rank", F.array_min(ranks))
+        .drop("_terms")
     )
 
 

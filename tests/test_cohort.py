@@ -46,6 +46,29 @@ def test_whole_token_keyword_match(spark):
     assert got == {1: 2, 2: 2, 3: None, 4: 2, 5: None, 6: 1}
 
 
+def test_keyword_rank_of_odd_terms_and_texts(spark):
+    # Made-up rows: nulls, repeated terms with other ranks, a term without a rank, repeated repositories.
+    rows = [(1, "a Parser, a cli", ["x", None]), (1, "a Parser, a cli", ["x", None]), (2, None, None), (3, "", [" WEB "]), (4, "norank", []), (5, "norank cli", None)]
+    repos = spark.createDataFrame(rows, "repo_id bigint, description string, topics array<string>")
+    terms = spark.createDataFrame([(4, "parser"), (2, "PARSER"), (3, "cli"), (None, "norank"), (1, None), (7, "web")], "term_rank int, term string")
+    got = sorted((r["repo_id"], r["keyword_rank"]) for r in ops.keyword_rank(repos, terms).fillna(-1).collect())
+    assert got == [(1, 2), (1, 2), (2, -1), (3, 7), (4, -1), (5, 3)]
+    assert {r["keyword_rank"] for r in ops.keyword_rank(repos, terms.limit(0)).collect()} == {None}
+
+
+def test_descriptions_are_not_cut_into_tokens_for_each_term(spark):
+    repos = spark.createDataFrame([(1, "a parser", ["x"])], "repo_id bigint, description string, topics array<string>")
+    found = ops.keyword_rank(repos, spark.createDataFrame([(1, "parser")], "term_rank int, term string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" in plan
+    for part in plan.split("lambdafunction(")[1:]:
+        depth, end = 1, 0
+        while depth and end < len(part):
+            depth += {"(": 1, ")": -1}.get(part[end], 0)
+            end += 1
+        assert "regexp_extract_all" not in part[:end]
+
+
 def test_quota_cut_keeps_language_order(spark):
     # Made-up candidates: three languages, quota 2 each, target 5.
     rows = [(i, lang, None, 100 - i, "keyword") for i, lang in enumerate(["Go"] * 3 + ["Python"] * 3 + ["Rust"] * 3)]
